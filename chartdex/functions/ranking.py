@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartdex.session import checkpoint_root
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -40,12 +42,16 @@ def ordered_position(df: DataFrame, group_cols: Sequence[str], order: Sequence[C
     n = partitions or _partitions(df)
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     pid = F.spark_partition_id()
+    checkpoint_root(df.sparkSession)
+    # The tagged rows are written once (reliable checkpoint): both the per-partition
+    # counts and the final join read the same partition layout, and a lost
+    # executor re-reads them instead of re-sampling the range bounds.
     tagged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", pid)
         .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
-    )
+    ).checkpoint(eager=True)
     runs = tagged.groupBy("_pid", *group_cols).agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,15 +8,19 @@ daily returns, levels).
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartdex.operators import levels, rebalance, revenue, rolling, snapshots
+from chartdex.operators import levels, rebalance, reports, revenue, rolling, snapshots
 from chartdex.params import IndexParams, RebalanceParams, RevenueParams, RollingParams
-from chartdex.session import checkpoint_root
-from chartdex.sources.tables import read_table
+from chartdex.session import checkpoint_root, scratch_folder
+from chartdex.sinks import writers
+from chartdex.sources.tables import read_if_exists, read_table
+
+MEMBERSHIP_SCHEMA = "entity_id BIGINT, rank INT, in_index BOOLEAN, weight DOUBLE, rebalance_date DATE"
 
 
 class IndexRun:
@@ -221,3 +225,103 @@ def daily_rebalance_level(spark: SparkSession, root: str) -> DataFrame:
     base = IndexRun(spark, root)
     calendar = base.snapshots.select(F.col("snapshot_date").alias("rebalance_date")).distinct()
     return IndexRun(spark, root, calendar=calendar).levels()
+
+
+# ---- reports -------------------------------------------------------------
+
+def _constituents(run: IndexRun) -> DataFrame:
+    return reports.constituent_table(run.membership, run.ranked, run.revenue)
+
+
+def constituent_table(spark: SparkSession, root: str) -> DataFrame:
+    """Members with weights, scores, features and snapshot fields."""
+    return _constituents(IndexRun(spark, root))
+
+
+def concentration_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Member count and top-5 / top-10 weight per rebalance."""
+    return reports.concentration_summary(IndexRun(spark, root).membership)
+
+
+def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Missing-value counts of key constituent columns per rebalance."""
+    return reports.data_quality_summary(_constituents(IndexRun(spark, root)))
+
+
+def index_headline(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard statistics of the level series."""
+    return reports.index_headline(IndexRun(spark, root).levels())
+
+
+def available_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Published rebalance dates, newest first."""
+    return reports.available_dates(IndexRun(spark, root).membership)
+
+
+def top_constituents(spark: SparkSession, root: str) -> DataFrame:
+    """Constituents in pages of ten by rank."""
+    return reports.top_constituents(_constituents(IndexRun(spark, root)))
+
+
+def index_entrants(spark: SparkSession, root: str) -> DataFrame:
+    """Games that joined at each rebalance, first 25 by rank."""
+    return reports.index_entrants(IndexRun(spark, root).membership)
+
+
+def index_exits(spark: SparkSession, root: str) -> DataFrame:
+    """Games that left at each rebalance, first 25 by prior rank."""
+    return reports.index_exits(IndexRun(spark, root).membership)
+
+
+def display_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Report-ready text for weights, revenue means and momentum."""
+    return reports.display_columns(_constituents(IndexRun(spark, root)))
+
+
+def published_on_date(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Constituents of one requested date, or of the newest date."""
+    run = IndexRun(spark, root)
+    return reports.published_on_date(_constituents(run), run.membership, day)
+
+
+def weekly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per rebalance: concentration, top ten, entrants, exits and missing counts."""
+    run = IndexRun(spark, root)
+    return reports.weekly_report(run.membership, _constituents(run))
+
+
+def update_membership_history(run: IndexRun, store: str) -> DataFrame:
+    """Write the calendar's memberships into the history at ``store``.
+
+    Partitions are replaced per rebalance date, so a rerun date replaces its
+    members instead of adding to them, and other dates are untouched.
+    """
+    writers.replace_partitions(run.membership, store, ["rebalance_date"])
+    return read_if_exists(run.spark, store, MEMBERSHIP_SCHEMA).select(*rebalance.MEMBERSHIP_COLUMNS)
+
+
+def membership_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The stored membership history after this calendar's run."""
+    store = store or scratch_folder(spark, "membership")
+    return update_membership_history(IndexRun(spark, root), store)
+
+
+def index_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The daily index run: snapshots and features stored per date, membership
+    history updated, constituents, level series and report tables exported.
+
+    Returns the level series; ``out`` (default: a fresh folder under the
+    checkpoint root) receives every stored table.
+    """
+    out = out or scratch_folder(spark, "index-run")
+    run = IndexRun(spark, root)
+    writers.write_table(run.revenue.drop("game_passes", "dev_products"), os.path.join(out, "snapshots"),
+                        partition_by=["snapshot_date"])
+    writers.write_table(run.features, os.path.join(out, "features"), partition_by=["snapshot_date"])
+    update_membership_history(run, os.path.join(out, "membership"))
+    constituents = _constituents(run)
+    writers.write_table(constituents, os.path.join(out, "constituents"), partition_by=["rebalance_date"])
+    writers.write_table(reports.weekly_report(run.membership, constituents), os.path.join(out, "reports"))
+    level = run.levels()
+    writers.write_table(level, os.path.join(out, "index_level"))
+    return spark.read.parquet(os.path.join(out, "index_level"))
