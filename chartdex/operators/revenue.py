@@ -103,3 +103,11 @@ def developer_revenue_share(revenue: DataFrame) -> DataFrame:
     return per_dev.join(per_day, "snapshot_date").select(
         "snapshot_date", "developer", "games", "edr_total",
         div0(F.col("edr_total"), F.col("_day_total")).alias("share"))
+
+
+def revenue_from_inputs(df: DataFrame, params: RevenueParams = RevenueParams()) -> DataFrame:
+    """EDR from explicit inputs: avg_ccu, monetization_count, a ``prices`` array
+    and visits, favorites, likes (used by run-file ingestion)."""
+    df = with_price_stats(df, F.col("prices"), "median_price", "price_dispersion")
+    df = df.withColumn("engagement_score", engagement(F.col("favorites"), F.col("likes"), F.col("visits"), params))
+    return with_revenue(df, params)
