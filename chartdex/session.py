@@ -59,3 +59,25 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would).
+
+    Needed before Python functions of this package run on executors. The
+    archive is built once per application and distributed by Spark.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="chartdex-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "chartdex"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="chartdex")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
