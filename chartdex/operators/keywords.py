@@ -60,10 +60,10 @@ def suppress_dominated_unigrams(stats: DataFrame, params: KeywordParams = Keywor
     return stats.join(dominated, stats["keyword"] == dominated["_drop"], "left_anti")
 
 
-def rank_keywords(stats: DataFrame) -> DataFrame:
-    """kind ('word' or 'phrase') and position within kind: count desc, mean
-    audience desc, keyword ascending by code point."""
+def rank_keywords(stats: DataFrame, group_cols: list[str] = ()) -> DataFrame:
+    """kind ('word' or 'phrase') and position within kind (and group): count
+    desc, mean audience desc, keyword ascending by code point."""
     kinds = stats.withColumn("kind", F.when(F.col("keyword").contains(" "), "phrase").otherwise("word"))
     order = [F.col("count").desc(), F.col("avg_players").desc(), F.col("keyword").asc()]
-    return ordered_position(kinds, ["kind"], order, "position").select(
-        "kind", "position", "keyword", "count", "avg_players")
+    return ordered_position(kinds, [*group_cols, "kind"], order, "position").select(
+        *group_cols, "kind", "position", "keyword", "count", "avg_players")

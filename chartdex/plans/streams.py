@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartdex.session import scratch_folder
 from chartdex.streaming import feature_stream as features
+from chartdex.streaming import response_stream as responses
 from chartdex.streaming import snapshot_stream as snapshots
 
 
@@ -28,3 +29,14 @@ def feature_stream(spark: SparkSession, root: str, out: str | None = None) -> Da
     features.start_feature_stream(spark, root, out, glob="game_days.parquet").awaitTermination()
     features.publish_features(spark, out)
     return features.current_features(spark, out)
+
+
+def response_ingest_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Flatten landed responses into the collection tables, quarantining bad ones.
+
+    Returns rows per stored table and snapshot date; the tables themselves
+    are under ``out``/tables.
+    """
+    out = out or scratch_folder(spark, "response-stream")
+    responses.start_response_stream(spark, root, out, glob="responses.parquet").awaitTermination()
+    return responses.ingest_summary(spark, out)

@@ -74,15 +74,16 @@ def game_features(hist: pd.DataFrame, params: RollingParams = RollingParams()) -
 def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge a game's new rows into its stored history and emit changed features."""
     (entity_id,) = key
+    new = pd.concat(list(batches), ignore_index=True)
+    new = pd.DataFrame({"dates": new["snapshot_date"], "landed": new["landed_at"],
+                        "edr": new["edr_raw"], "ccu": new["avg_ccu"], "_new": True})
     if state.exists:
         dates, landed, edr, ccu = state.get
-        hist = pd.DataFrame({"dates": list(dates), "landed": list(landed), "edr": list(edr), "ccu": list(ccu)})
+        hist = pd.DataFrame({"dates": list(dates), "landed": list(landed), "edr": list(edr), "ccu": list(ccu),
+                             "_new": False})
+        merged = pd.concat([hist, new], ignore_index=True)
     else:
-        hist = pd.DataFrame({"dates": [], "landed": [], "edr": [], "ccu": []})
-    new = pd.concat(list(batches), ignore_index=True)
-    new = pd.DataFrame({"dates": new["snapshot_date"], "landed": new["landed_at"],
-                        "edr": new["edr_raw"], "ccu": new["avg_ccu"]})
-    merged = pd.concat([hist.assign(_new=False), new.assign(_new=True)], ignore_index=True)
+        merged = new
     merged["landed"] = pd.to_datetime(merged["landed"], utc=True)
     merged = merged.sort_values(["dates", "landed", "_new"]).drop_duplicates("dates", keep="last")
     merged = merged.sort_values("dates").reset_index(drop=True)
