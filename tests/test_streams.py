@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -65,3 +66,31 @@ def test_snapshot_ingest_resumes_exactly_once(spark, small, out_dir):
     rejects = snapshot_stream.read_rejects(spark, out).toPandas()
     expected_rejects = run_files.run_file_rejects(read_table(spark, small, "run_files")).toPandas()
     assert sorted(rejects["path"]) == sorted(expected_rejects["path"])
+
+
+def test_response_stream_split_and_restart_equals_batch(spark, small, out_dir):
+    from chartdex.streaming import response_stream
+
+    responses = read_table(spark, small, "responses").cache()
+    last = responses.agg(F.max("snapshot_date")).first()[0]
+    # The last day lands first in two halves (a refetch may arrive in the later
+    # half), then every earlier day after a restart.
+    parts_first = [responses.filter((F.col("snapshot_date") == F.lit(last)) & (F.col("request_id") % 2 == k))
+                   for k in (0, 1)]
+    parts_later = [responses.filter(F.col("snapshot_date") < F.lit(last))]
+    landing, out = os.path.join(out_dir, "landing"), os.path.join(out_dir, "out")
+    land(landing, parts_first)
+    response_stream.start_response_stream(spark, landing, out, files_per_batch=1).awaitTermination()
+    land(landing, parts_later)
+    response_stream.start_response_stream(spark, landing, out, files_per_batch=1).awaitTermination()
+
+    for name, build in response_stream.TABLES.items():
+        streamed = response_stream.read_flat(spark, out, name)
+        batch = build(responses).select(*streamed.columns)
+        assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect())), name
+
+    quarantine = response_stream.read_quarantine(spark, out)
+    bad = responses.filter((F.col("status") != 200) | F.col("body").isNull()
+                           | F.try_parse_json("body").isNull())
+    assert quarantine.count() == bad.count()
+    assert quarantine.filter(F.col("reason").isNull()).count() == 0
