@@ -46,12 +46,16 @@ def ordered_position(df: DataFrame, group_cols: Sequence[str], order: Sequence[C
     # The tagged rows are written once (reliable checkpoint): both the per-partition
     # counts and the final join read the same partition layout, and a lost
     # executor re-reads them instead of re-sampling the range bounds.
-    tagged = (
+    # Persisting first lets the checkpoint write the rows computed by its own
+    # job instead of computing them a second time.
+    staged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", pid)
         .withColumn("_row", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
-    ).checkpoint(eager=True)
+    ).persist()
+    tagged = staged.checkpoint(eager=True)
+    staged.unpersist()
     runs = tagged.groupBy("_pid", *group_cols).agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -61,10 +61,17 @@ def score_universe(rows: DataFrame, params: RebalanceParams = RebalanceParams())
         "_mom": F.round(F.coalesce(F.col("edr_mom"), F.lit(0.0)), 9),
         "_vol": F.round(F.coalesce(F.col("edr_14d_vol"), F.lit(0.0)), 9),
     })
-    tables = [percent_rank_table(df, ["rebalance_date"], value, "entity_id", out)
-              for value, out in (("_level", "_p_level"), ("_mom", "_p_mom"), ("_vol", "_p_vol"))]
-    for table, value in zip(tables, ("_level", "_mom", "_vol")):
-        df = join_back(df, table, ["rebalance_date", value])
+    # The three percentiles are one ranking over a stacked table grouped by
+    # (date, metric): one global sort instead of three.
+    metrics = (("_level", "_p_level"), ("_mom", "_p_mom"), ("_vol", "_p_vol"))
+    stacked = df.select("rebalance_date", "entity_id", F.inline(F.array(*[
+        F.struct(F.lit(k).alias("_metric"), F.col(value).alias("_value"))
+        for k, (value, _) in enumerate(metrics)])))
+    table = percent_rank_table(stacked, ["rebalance_date", "_metric"], "_value", "entity_id", "_p")
+    for k, (value, out) in enumerate(metrics):
+        one = table.where(F.col("_metric") == k).select(
+            "rebalance_date", F.col("_value").alias(value), F.col("_p").alias(out))
+        df = join_back(df, one, ["rebalance_date", value])
     score = (F.lit(params.w_level) * F.col("_p_level") + F.lit(params.w_momentum) * F.col("_p_mom")
              + F.lit(params.w_risk) * F.col("_p_vol"))
     df = df.withColumn("score", score).withColumn("_score12", F.round("score", 12))
