@@ -22,6 +22,71 @@ from chartdex.sources.tables import read_if_exists, read_table
 
 MEMBERSHIP_SCHEMA = "entity_id BIGINT, rank INT, in_index BOOLEAN, weight DOUBLE, rebalance_date DATE"
 
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what some of the jobs below return; the tests compare the jobs with them.
+
+# One row per game-day: the newest landed version (equal landed_at means an exact copy).
+_NEWEST_ROWS = """
+select * exclude (rn)
+from (select *, row_number() over (partition by snapshot_date, entity_id order by landed_at desc) as rn
+      from game_days)
+where rn = 1
+"""
+
+#: The newest landed version of each game-day, every column copied.
+DEDUPE_SNAPSHOTS_SQL = f"""
+select snapshot_date, entity_id, name, developer, age_days, players, visits, favorites, likes, dislikes,
+       paid_access, paid_access_price, pass_count, avg_pass_price, game_passes, dev_products, landed_at
+from ({_NEWEST_ROWS})
+"""
+
+#: Every row of the newest snapshot day, repeats included.
+LATEST_SNAPSHOT_SQL = """
+select snapshot_date, entity_id, name, developer, players, landed_at
+from game_days
+where snapshot_date = (select max(snapshot_date) from game_days)
+"""
+
+#: Capped engagement per de-duplicated game-day: 25 * (favorites + likes) / visits in [0, 1.5].
+ENGAGEMENT_SCORE_SQL = f"""
+select snapshot_date, entity_id,
+       case when coalesce(visits, 0) = 0 then 0.0
+            else least(1.5, greatest(0.0, 50.0 * 0.5 * (coalesce(favorites, 0)::double / visits
+                                                          + coalesce(likes, 0)::double / visits)))
+       end as engagement_score
+from ({_NEWEST_ROWS})
+"""
+
+#: Each game's last snapshot date on or before each requested rebalance date.
+LATEST_AS_OF_SQL = """
+select c.rebalance_date, g.entity_id, max(g.snapshot_date) as snapshot_date
+from (select distinct rebalance_date from rebalance_days where rebalance_date is not null) c
+join (select distinct entity_id, snapshot_date from game_days) g on g.snapshot_date <= c.rebalance_date
+group by c.rebalance_date, g.entity_id
+"""
+
+# Rebalance dates that produce members: requested dates with any snapshot on
+# or before them (with no coverage floor every as-of game is eligible).
+_MEMBER_DATES = """
+select distinct rebalance_date from rebalance_days
+where rebalance_date >= (select min(snapshot_date) from game_days)
+"""
+
+#: The rebalance in force on each snapshot date; dates before the first borrow it.
+EFFECTIVE_REBALANCE_SQL = f"""
+with r as ({_MEMBER_DATES}), s as (select distinct snapshot_date from game_days)
+select s.snapshot_date,
+       coalesce(max(r.rebalance_date), (select min(rebalance_date) from r)) as rebalance_date
+from s left join r on r.rebalance_date <= s.snapshot_date
+group by s.snapshot_date
+"""
+
+#: Published rebalance dates numbered from the newest.
+AVAILABLE_DATES_SQL = f"""
+select rebalance_date, cast(row_number() over (order by rebalance_date desc) as integer) as position
+from ({_MEMBER_DATES})
+"""
+
 
 class IndexRun:
     """Lazily built DataFrames of one index run; nothing executes until an action."""
