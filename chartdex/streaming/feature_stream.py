@@ -38,63 +38,98 @@ OUTPUT_SCHEMA = (
 )
 
 
-def game_features(hist: pd.DataFrame, params: RollingParams = RollingParams()) -> pd.DataFrame:
-    """Rolling features of one game's history sorted by date (pandas, one game)."""
-    edr = hist["edr"].astype("float64")
-    ccu = hist["ccu"].astype("float64")
+def _windows(x: np.ndarray, w: int) -> np.ndarray:
+    """Row i holds x[i-w+1 .. i], NaN-padded before the first value."""
+    return np.lib.stride_tricks.sliding_window_view(np.concatenate([np.full(w - 1, np.nan), x]), w)
+
+
+def _window_stats(x: np.ndarray, w: int):
+    """Count, mean and sample standard deviation (two-pass) of each trailing window."""
+    win = _windows(x, w)
+    valid = ~np.isnan(win)
+    n = valid.sum(axis=1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean = np.where(valid, win, 0.0).sum(axis=1) / n
+        dev = np.where(valid, win - mean[:, None], 0.0)
+        std = np.sqrt((dev * dev).sum(axis=1) / (n - 1))
+    return n, mean, std
+
+
+def _ema(x: np.ndarray, span: int) -> np.ndarray:
+    """e0 = x0, ei = (1 - a) e(i-1) + a xi with a = 2 / (span + 1)."""
+    a = 2.0 / (span + 1.0)
+    out = np.empty(len(x))
+    prev = x[0]
+    for i, v in enumerate(x):
+        prev = v if i == 0 else (1.0 - a) * prev + a * v
+        out[i] = prev
+    return out
+
+
+def game_features(dates: np.ndarray, edr: np.ndarray, ccu: np.ndarray,
+                  params: RollingParams = RollingParams()) -> pd.DataFrame:
+    """Rolling features of one game's history sorted by date (numpy, one game).
+
+    Windows count rows (observations); a value missing in a window is not
+    counted, as in the batch features.
+    """
     w, m = params.mean_window, params.mean_min_periods
-    n_edr = edr.rolling(w, min_periods=1).count()
-    n_ccu = ccu.rolling(w, min_periods=1).count()
-    mean_edr = edr.rolling(w, min_periods=1).mean()
-    mean_ccu = ccu.rolling(w, min_periods=1).mean()
-    ema_fast = edr.ewm(span=params.ema_fast, adjust=False).mean()
-    ema_slow = edr.ewm(span=params.ema_slow, adjust=False).mean()
-    vw = params.vol_window
-    std = edr.rolling(vw, min_periods=1).std(ddof=1)
-    mean_v = edr.rolling(vw, min_periods=1).mean()
-    n_vol = edr.rolling(vw, min_periods=1).count()
+    n_edr, mean_edr, _ = _window_stats(edr, w)
+    n_ccu, mean_ccu, _ = _window_stats(ccu, w)
+    n_vol, mean_v, std = _window_stats(edr, params.vol_window)
+    ema_fast = _ema(edr, params.ema_fast)
+    ema_slow = _ema(edr, params.ema_slow)
     with np.errstate(divide="ignore", invalid="ignore"):
         vol = np.where((n_vol >= params.vol_min_periods) & (mean_v != 0), std / mean_v, 0.0)
         mom = np.where(ema_slow != 0, ema_fast / ema_slow, 0.0)
     vol = np.nan_to_num(vol, nan=0.0, posinf=0.0, neginf=0.0)
     return pd.DataFrame({
-        "snapshot_date": hist["dates"].values,
-        "edr_raw": edr.values,
-        "avg_ccu": ccu.values,
-        "coverage_7d": (n_edr / float(w)).values,
+        "snapshot_date": dates,
+        "edr_raw": edr,
+        "avg_ccu": ccu,
+        "coverage_7d": n_edr / float(w),
         "edr_7d_mean": np.where(n_edr >= m, mean_edr, edr),
         "ccu_7d_mean": np.where(n_ccu >= m, mean_ccu, ccu),
-        "edr_ema7": ema_fast.values,
-        "edr_ema30": ema_slow.values,
+        "edr_ema7": ema_fast,
+        "edr_ema30": ema_slow,
         "edr_mom": mom,
         "edr_14d_vol": vol,
     })
 
 
+def _as_utc_ns(values) -> np.ndarray:
+    return pd.to_datetime(pd.Series(values), utc=True).to_numpy(dtype="datetime64[ns]").astype("int64")
+
+
 def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge a game's new rows into its stored history and emit changed features."""
     (entity_id,) = key
     new = pd.concat(list(batches), ignore_index=True)
-    new = pd.DataFrame({"dates": new["snapshot_date"], "landed": new["landed_at"],
-                        "edr": new["edr_raw"], "ccu": new["avg_ccu"], "_new": True})
+    days = [pd.to_datetime(new["snapshot_date"]).to_numpy(dtype="datetime64[D]")]
+    landed = [_as_utc_ns(new["landed_at"])]
+    edr = [new["edr_raw"].to_numpy(dtype="float64")]
+    ccu = [new["avg_ccu"].to_numpy(dtype="float64")]
+    is_new = [np.ones(len(new), dtype=bool)]
     if state.exists:
-        dates, landed, edr, ccu = state.get
-        hist = pd.DataFrame({"dates": list(dates), "landed": list(landed), "edr": list(edr), "ccu": list(ccu),
-                             "_new": False})
-        merged = pd.concat([hist, new], ignore_index=True)
-    else:
-        merged = new
-    merged["landed"] = pd.to_datetime(merged["landed"], utc=True)
-    merged = merged.sort_values(["dates", "landed", "_new"]).drop_duplicates("dates", keep="last")
-    merged = merged.sort_values("dates").reset_index(drop=True)
-    changed = merged.loc[merged["_new"], "dates"]
-    state.update((list(merged["dates"]), [t.to_pydatetime() for t in merged["landed"]],
-                  [float(x) for x in merged["edr"]], [float(x) for x in merged["ccu"]]))
-    if changed.empty:
+        old_dates, old_landed, old_edr, old_ccu = state.get
+        days.insert(0, np.array(old_dates, dtype="datetime64[D]"))
+        landed.insert(0, _as_utc_ns(list(old_landed)))
+        edr.insert(0, np.array(old_edr, dtype="float64"))
+        ccu.insert(0, np.array(old_ccu, dtype="float64"))
+        is_new.insert(0, np.zeros(len(old_dates), dtype=bool))
+    days, landed, edr, ccu, is_new = (np.concatenate(a) for a in (days, landed, edr, ccu, is_new))
+    # Per day keep the row landed last (a new row wins a tie with a stored one).
+    order = np.lexsort((is_new, landed, days))
+    days, landed, edr, ccu, is_new = days[order], landed[order], edr[order], ccu[order], is_new[order]
+    last = np.append(days[1:] != days[:-1], True)
+    days, landed, edr, ccu, is_new = days[last], landed[last], edr[last], ccu[last], is_new[last]
+    stamps = pd.to_datetime(landed, utc=True)
+    state.update((list(days.astype(object)), list(stamps.to_pydatetime()),
+                  [float(x) for x in edr], [float(x) for x in ccu]))
+    if not is_new.any():
         return
-    first_changed = changed.min()
-    feats = game_features(merged)
-    feats = feats[feats["snapshot_date"] >= first_changed]
+    first_changed = np.argmax(is_new)
+    feats = game_features(days.astype(object), edr, ccu).iloc[first_changed:]
     feats.insert(0, "entity_id", entity_id)
     yield feats
 

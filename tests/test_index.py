@@ -15,6 +15,7 @@ import pytest
 from chartdex.operators import rolling
 from chartdex.plans import index as jobs
 from chartdex.plans.index import IndexRun
+from chartdex.params import RollingParams
 from chartdex.streaming.feature_stream import game_features
 
 
@@ -43,6 +44,28 @@ def test_ema_and_mean_examples(spark):
     assert np.allclose(got["coverage_7d"], [1 / 7, 2 / 7, 3 / 7, 4 / 7])
 
 
+def pandas_features(hist: pd.DataFrame, params: RollingParams = RollingParams()) -> pd.DataFrame:
+    """Rolling features of one game with pandas' own rolling and ewm operators."""
+    edr, ccu = hist["edr"].astype("float64"), hist["ccu"].astype("float64")
+    w, m, vw = params.mean_window, params.mean_min_periods, params.vol_window
+    n_edr, n_ccu = edr.rolling(w, min_periods=1).count(), ccu.rolling(w, min_periods=1).count()
+    ema_fast = edr.ewm(span=params.ema_fast, adjust=False).mean()
+    ema_slow = edr.ewm(span=params.ema_slow, adjust=False).mean()
+    std, mean_v = edr.rolling(vw, min_periods=1).std(ddof=1), edr.rolling(vw, min_periods=1).mean()
+    n_vol = edr.rolling(vw, min_periods=1).count()
+    with np.errstate(divide="ignore", invalid="ignore"):
+        vol = np.where((n_vol >= params.vol_min_periods) & (mean_v != 0), std / mean_v, 0.0)
+        mom = np.where(ema_slow != 0, ema_fast / ema_slow, 0.0)
+    return pd.DataFrame({
+        "snapshot_date": hist["dates"].values, "edr_raw": edr.values, "avg_ccu": ccu.values,
+        "coverage_7d": (n_edr / float(w)).values,
+        "edr_7d_mean": np.where(n_edr >= m, edr.rolling(w, min_periods=1).mean(), edr),
+        "ccu_7d_mean": np.where(n_ccu >= m, ccu.rolling(w, min_periods=1).mean(), ccu),
+        "edr_ema7": ema_fast.values, "edr_ema30": ema_slow.values, "edr_mom": mom,
+        "edr_14d_vol": np.nan_to_num(vol, nan=0.0, posinf=0.0, neginf=0.0),
+    })
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_rolling_features_match_pandas(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
@@ -53,7 +76,10 @@ def test_rolling_features_match_pandas(spark, data_dir, folder):
     for entity, hist in rev.sort_values("snapshot_date").groupby("entity_id"):
         h = pd.DataFrame({"dates": hist["snapshot_date"].values, "edr": hist["edr_raw"].values,
                           "ccu": hist["avg_ccu"].values})
-        f = game_features(h)
+        f = pandas_features(h)
+        fast = game_features(h["dates"].values, h["edr"].values.astype(float), h["ccu"].values.astype(float))
+        for c in rolling.FEATURE_COLUMNS[2:]:
+            assert np.allclose(fast[c].astype(float), f[c].astype(float), rtol=1e-9, atol=1e-9), c
         f.insert(0, "entity_id", entity)
         parts.append(f)
     expected = pd.concat(parts).sort_values(["entity_id", "snapshot_date"]).reset_index(drop=True)
