@@ -87,6 +87,78 @@ select rebalance_date, cast(row_number() over (order by rebalance_date desc) as
 from ({_MEMBER_DATES})
 """
 
+#: The newest day's games cleaned for the spreadsheet, numbered by players, visits, then id.
+AUDIENCE_LEADERBOARD_SQL = f"""
+select cast(row_number() over (order by players desc, visits desc, entity_id asc nulls first) as integer)
+         as position,
+       entity_id, name, developer, age_days, players, visits,
+       paid_access, paid_access_price, pass_count, avg_pass_price
+from (select entity_id, coalesce(name, '') as name, developer, age_days,
+             coalesce(players, 0) as players, coalesce(visits, 0) as visits,
+             paid_access, paid_access_price, pass_count, avg_pass_price
+      from ({_NEWEST_ROWS})
+      where snapshot_date = (select max(snapshot_date) from game_days))
+"""
+
+# De-duplicated rows with their offer count, exact median and relative
+# dispersion of the finite listed prices, and the capped engagement score.
+_PROFILED_ROWS = f"""
+select *,
+       cast(coalesce(len(game_passes), 0) + coalesce(len(dev_products), 0) as double) as monetization_count,
+       coalesce(list_aggregate(prices, 'median'), 0.0) as median_price,
+       case when len(prices) = 0 or list_aggregate(prices, 'avg') <= 0 then 0.0
+            else list_aggregate(prices, 'stddev_pop') / list_aggregate(prices, 'avg') end as price_dispersion,
+       case when coalesce(visits, 0) = 0 then 0.0
+            else least(1.5, greatest(0.0, 25.0 * (coalesce(favorites, 0)::double / visits
+                                                  + coalesce(likes, 0)::double / visits)))
+       end as engagement_score
+from (select *,
+             list_filter(list_transform(list_concat(coalesce(game_passes, []), coalesce(dev_products, [])),
+                                        lambda o: try_cast(trim(o.price) as double)),
+                         lambda v: v is not null and isfinite(v)) as prices
+      from ({_NEWEST_ROWS}))
+"""
+
+#: Offer count, median price and price dispersion per de-duplicated game-day.
+MONETIZATION_PROFILE_SQL = f"""
+select snapshot_date, entity_id, monetization_count, median_price, price_dispersion
+from ({_PROFILED_ROWS})
+"""
+
+# Profiled rows with every step of the revenue estimate.
+_REVENUE_ROWS = f"""
+select *, greatest(0.0, spend_revenue + premium_revenue) as edr_raw
+from (select *, dau_est * pcr * aspu as spend_revenue, 0.02 * dau_est * engagement_score as premium_revenue
+      from (select *, greatest(0.0, 20 * avg_ccu) as dau_est,
+                   least(0.05, greatest(0.001, 0.01 * ln(1 + monetization_count))) as pcr,
+                   greatest(0.0, median_price * (1 + price_dispersion)) as aspu
+            from (select *, coalesce(players, 0)::double as avg_ccu from ({_PROFILED_ROWS}))))
+"""
+
+#: Estimated daily revenue per de-duplicated game-day, with its intermediate terms.
+ESTIMATED_DAILY_REVENUE_SQL = f"""
+select snapshot_date, entity_id, avg_ccu, monetization_count, median_price, price_dispersion,
+       engagement_score, dau_est, pcr, aspu, spend_revenue, premium_revenue, edr_raw
+from ({_REVENUE_ROWS})
+"""
+
+#: Log return of revenue + 1 against each game's previous observation; 0 on its first row.
+LOG_RETURNS_SQL = f"""
+select entity_id, snapshot_date, edr_raw,
+       case when prev is null or edr_raw + 1 <= 0 or prev + 1 <= 0 then 0.0
+            else ln((edr_raw + 1) / (prev + 1)) end as log_ret
+from (select *, lag(edr_raw) over (partition by entity_id order by snapshot_date) as prev
+      from ({_REVENUE_ROWS}))
+"""
+
+#: Each developer's revenue per day and its share of the day's total.
+DEVELOPER_REVENUE_SHARE_SQL = f"""
+select snapshot_date, developer, count(*) as games, sum(edr_raw) as edr_total,
+       case when any_value(day_total) = 0 then 0.0 else sum(edr_raw) / any_value(day_total) end as share
+from (select *, sum(edr_raw) over (partition by snapshot_date) as day_total from ({_REVENUE_ROWS}))
+group by snapshot_date, developer
+"""
+
 
 class IndexRun:
     """Lazily built DataFrames of one index run; nothing executes until an action."""
