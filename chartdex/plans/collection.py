@@ -27,6 +27,27 @@ DEFAULT_AS_OF = "2026-01-25 06:00:00"
 #: Default number of ranked games kept per chart and day.
 DEFAULT_CHART_LIMIT = 1500
 
+#: Per (kind, game) the newest cache row fresh at the default instant (at most
+#: 7 days old, none from the future); ties go to the greater count, then price.
+FRESH_LOOKUP_SQL = f"""
+with c as (
+  select 'favorites' as kind, entity_id, fetched_at, favorites_count,
+         null::bigint as pass_count, null::bigint as avg_pass_price
+  from favorite_cache
+  union all
+  select 'offers' as kind, entity_id, fetched_at, null::bigint as favorites_count, pass_count, avg_pass_price
+  from offer_cache)
+select kind, entity_id, fetched_at, favorites_count, pass_count, avg_pass_price
+from (select *, row_number() over (partition by kind, entity_id
+                                   order by fetched_at desc, coalesce(favorites_count, pass_count) desc nulls last,
+                                            avg_pass_price desc nulls last) as rn
+      from c
+      where fetched_at is not null
+        and fetched_at <= timestamptz '{DEFAULT_AS_OF}+00'
+        and fetched_at >= timestamptz '{DEFAULT_AS_OF}+00' - interval 7 day)
+where rn = 1
+"""
+
 
 class Collection:
     """Lazily built DataFrames of the daily collection over a tables folder."""
