@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartdex.functions import text
 from chartdex.operators import keywords, snapshots
 from chartdex.params import KeywordParams
 from chartdex.session import scratch_folder
@@ -14,6 +15,60 @@ from chartdex.sinks import writers
 from chartdex.sources.tables import read_table
 
 
+# Java's white space set, spelled out (RE2's \s leaves out the vertical tab).
+_SPACE = r"[ \t\n\v\f\r]"
+_SYNONYM_CASE = " ".join(f"when '{k}' then '{v}'" for k, v in text.SYNONYMS.items())
+_STOP_LIST = ", ".join(f"'{w}'" for w in sorted(set(text.STOPWORDS)))
+
+# Keyword tokens of the column ``name``: release noise blanked as whole ASCII
+# words, other characters to spaces, synonyms mapped, short and stop words dropped.
+_TOKENS = rf"""
+list_filter(
+  list_transform(string_split(trim(regexp_replace(regexp_replace(regexp_replace(
+                   lower(name),
+                   '\b(upd[0-9]*|update[0-9]*|v[0-9]+(\.[0-9]+)*|beta|alpha|test(ing)?)\b', ' ', 'g'),
+                   '[^a-z0-9 \t\n\v\f\r]', ' ', 'g'),
+                   '{_SPACE}+', ' ', 'g'), ' '), ' '),
+                 lambda w: case w {_SYNONYM_CASE} else w end),
+  lambda w: length(w) >= 3 and not list_contains([{_STOP_LIST}], w))
+"""
+
+#: Each distinct title with its keyword tokens, order and repeats kept.
+NORMALIZE_TITLES_SQL = f"""
+select name, {_TOKENS} as tokens
+from (select distinct name from game_days where name is not null)
+"""
+
+#: Every run of one to three consecutive tokens of each distinct title.
+TITLE_NGRAMS_SQL = f"""
+select name, cast(n as integer) as n, cast(start as integer) as start,
+       array_to_string(tokens[start + 1 : start + n], ' ') as ngram
+from (select name, n, unnest(range(0, len(tokens) - n + 1)) as start, tokens
+      from ({NORMALIZE_TITLES_SQL}), (values (1), (2), (3)) v(n))
+"""
+
+#: Per keyword, the newest day's de-duplicated titles containing it (a keyword
+#: counts once per title) and their mean players rounded half up; count >= 2.
+KEYWORD_STATS_SQL = f"""
+with day as (
+  select * exclude (rn)
+  from (select *, row_number() over (partition by snapshot_date, entity_id order by landed_at desc) as rn
+        from game_days where snapshot_date = (select max(snapshot_date) from game_days))
+  where rn = 1),
+titles as (
+  select row_number() over () as title, coalesce(players, 0)::double as audience, {_TOKENS} as tokens
+  from day),
+grams as (
+  select distinct title, audience, array_to_string(tokens[start + 1 : start + n], ' ') as keyword
+  from (select title, audience, tokens, n, unnest(range(0, len(tokens) - n + 1)) as start
+        from titles, (values (1), (2), (3)) v(n)))
+select keyword, count(*) as count, cast(floor(sum(audience) / count(*) + 0.5) as bigint) as avg_players
+from grams
+group by keyword
+having count(*) >= 2
+"""
+
+
 def latest_titles(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicated rows of the newest snapshot day (the filter reaches the scan)."""
     panel = read_table(spark, root, "game_days")
