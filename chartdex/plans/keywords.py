@@ -47,28 +47,57 @@ from (select name, n, unnest(range(0, len(tokens) - n + 1)) as start, tokens
       from ({NORMALIZE_TITLES_SQL}), (values (1), (2), (3)) v(n))
 """
 
-#: Per keyword, the newest day's de-duplicated titles containing it (a keyword
-#: counts once per title) and their mean players rounded half up; count >= 2.
-KEYWORD_STATS_SQL = f"""
+def _keyword_counts_sql(days: str) -> str:
+    """Per (snapshot_date, keyword) over the de-duplicated titles of the days
+    matching ``days``: titles containing the keyword (once per title) and their
+    mean players rounded half up; count >= 2."""
+    return f"""
 with day as (
   select * exclude (rn)
   from (select *, row_number() over (partition by snapshot_date, entity_id order by landed_at desc) as rn
-        from game_days where snapshot_date = (select max(snapshot_date) from game_days))
+        from game_days where {days})
   where rn = 1),
 titles as (
-  select row_number() over () as title, coalesce(players, 0)::double as audience, {_TOKENS} as tokens
+  select row_number() over () as title, snapshot_date, coalesce(players, 0)::double as audience,
+         {_TOKENS} as tokens
   from day),
 grams as (
-  select distinct title, audience, array_to_string(tokens[start + 1 : start + n], ' ') as keyword
-  from (select title, audience, tokens, n, unnest(range(0, len(tokens) - n + 1)) as start
+  select distinct title, snapshot_date, audience, array_to_string(tokens[start + 1 : start + n], ' ') as keyword
+  from (select title, snapshot_date, audience, tokens, n, unnest(range(0, len(tokens) - n + 1)) as start
         from titles, (values (1), (2), (3)) v(n)))
-select keyword, count(*) as count, cast(floor(sum(audience) / count(*) + 0.5) as bigint) as avg_players
+select snapshot_date, keyword, count(*) as count,
+       cast(floor(sum(audience) / count(*) + 0.5) as bigint) as avg_players
 from grams
-group by keyword
+group by snapshot_date, keyword
 having count(*) >= 2
 """
 
 
+#: Per keyword, the newest day's titles containing it and their mean players.
+KEYWORD_STATS_SQL = f"""
+select keyword, count, avg_players
+from ({_keyword_counts_sql("snapshot_date = (select max(snapshot_date) from game_days)")})
+"""
+
+#: Keyword statistics of every snapshot day.
+KEYWORD_TRENDS_SQL = f"""
+select snapshot_date, keyword, count, avg_players
+from ({_keyword_counts_sql("true")})
+"""
+
+#: Keyword statistics without single words that a phrase of count >= 3 holds
+#: at least 80% of the time.
+SUPPRESS_DOMINATED_UNIGRAMS_SQL = f"""
+with s as ({KEYWORD_STATS_SQL})
+select * from s
+where keyword like '% %'
+   or not exists (select 1 from s p
+                  where p.keyword like '% %' and p.count >= 3
+                    and list_contains(string_split(p.keyword, ' '), s.keyword)
+                    and p.count::double / s.count >= 0.8)
+"""
+
+
 def latest_titles(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicated rows of the newest snapshot day (the filter reaches the scan)."""
     panel = read_table(spark, root, "game_days")
