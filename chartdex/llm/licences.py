@@ -92,7 +92,7 @@ OTHER_TEXT = (
 UNKNOWN = "unknown"
 #: Bounds of the fitted sample: ordinary paragraphs, and pieces cut from each notice.
 SAMPLE_PARAGRAPHS, PIECES = 2_000, 12
-#: Words and pairs found in more than this share of ordinary paragraphs are no features.
+#: Words and pairs found in more than this share of ordinary paragraphs are no features, nor are pairs of such words.
 COMMON_SHARE = 0.01
 PENALTY = 0.0005
 CONFIRMED_SHARE = 0.6
@@ -134,7 +134,8 @@ def fit_notices(ordinary: list[str], seed: int = 6) -> NoticeModel:
                 at = int(rng.integers(len(tokens) - size + 1)) if size < len(tokens) else 0
                 rows.append((_grams(tokens[at:at + size]), k))
     most = COMMON_SHARE * max(len(ordinary), 100)
-    features = sorted({g for grams, k in rows if k < len(classes) - 1 for g in grams if seen.get(g, 0) <= most})
+    rare = {g for grams, k in rows if k < len(classes) - 1 for g in grams if seen.get(g, 0) <= most}
+    features = sorted(g for g in rare if rare.intersection(g.split()))
     index = {g: i for i, g in enumerate(features)}
     x = np.zeros((len(rows), len(features)), np.float32)
     for i, (grams, _) in enumerate(rows):
