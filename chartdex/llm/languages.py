@@ -28,8 +28,8 @@ RUN_WORDS = 64
 SAMPLE_TEXTS, SAMPLE_WORDS = 300, 192
 FEATURES = 1 << 17
 PASSES, RATE, DECAY = 60, 0.15, 1e-4
-#: Words looked at together, which bounds memory.
-CHUNK_WORDS = 400_000
+#: Words, and distinct words, that are looked at together; this bounds memory.
+CHUNK_WORDS, CHUNK_UNIQUE = 150_000, 30_000
 
 
 def word_features(unique: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +115,9 @@ class Tagger:
         bounds = np.concatenate(([0], np.cumsum(real)))[bounds - bounds[0]]
         codes = codes[real]
         lettered = pc.match_substring_regex(coded.dictionary, r"\pL").to_numpy(zero_copy_only=False)
-        evidence = self.evidence(*word_features([w.replace("\x02", " ").replace("\x03", " ") for w in unique]), len(unique)) if unique else None
+        unique = [w.replace("\x02", " ").replace("\x03", " ") for w in unique]
+        parts = [unique[i:i + CHUNK_UNIQUE] for i in range(0, len(unique), CHUNK_UNIQUE)]
+        evidence = np.concatenate([self.evidence(*word_features(p), len(p)) for p in parts]) if parts else None
         first = 0
         while first < len(texts):
             last = min(max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK_WORDS, "right")) - 1), len(texts))
