@@ -47,17 +47,17 @@ def keyword_counts(titles: DataFrame, group_cols: list[str] = (), params: Keywor
         round_half_up(F.col("_sum") / F.col("count")).alias("avg_players"))
 
 
-def suppress_dominated_unigrams(stats: DataFrame, params: KeywordParams = KeywordParams()) -> DataFrame:
+def suppress_dominated_unigrams(stats: DataFrame, params: KeywordParams = KeywordParams(),
+                                group_cols: list[str] = ()) -> DataFrame:
     """Drop a single word when a phrase containing it has count >= min_phrase_count
-    and phrase count / word count >= threshold. Phrases are kept."""
+    and phrase count / word count >= threshold, within each group. Phrases are kept."""
     phrases = stats.where(F.col("keyword").contains(" ") & (F.col("count") >= params.min_phrase_count))
-    best = (phrases.select(F.explode(F.split("keyword", " ")).alias("word"), F.col("count").alias("_pc"))
-            .groupBy("word").agg(F.max("_pc").alias("_pc")))
+    best = (phrases.select(*group_cols, F.explode(F.split("keyword", " ")).alias("word"), F.col("count").alias("_pc"))
+            .groupBy(*group_cols, "word").agg(F.max("_pc").alias("_pc")))
     words = stats.where(~F.col("keyword").contains(" "))
-    dominated = (words.join(best, words["keyword"] == best["word"])
-                 .where(F.col("_pc") / F.col("count") >= F.lit(params.threshold))
-                 .select(F.col("keyword").alias("_drop")))
-    return stats.join(dominated, stats["keyword"] == dominated["_drop"], "left_anti")
+    dominated = (words.join(best.withColumnRenamed("word", "keyword"), [*group_cols, "keyword"])
+                 .where(F.col("_pc") / F.col("count") >= F.lit(params.threshold)).select(*group_cols, "keyword"))
+    return stats.join(dominated, [*group_cols, "keyword"], "left_anti").select(*stats.columns)
 
 
 def rank_keywords(stats: DataFrame, group_cols: list[str] = ()) -> DataFrame:

@@ -111,17 +111,18 @@ def _prior_dates(membership: DataFrame) -> DataFrame:
     return dates.withColumn("prior_date", F.lag("rebalance_date").over(Window.orderBy("rebalance_date")))
 
 
-def index_entrants(membership: DataFrame, limit: int = 25) -> DataFrame:
-    """Members of each rebalance that were not members at the previous one, first by rank."""
+def index_entrants(membership: DataFrame, limit: int | None = 25) -> DataFrame:
+    """Members of each rebalance that were not members at the previous one, first by rank; ``limit`` None keeps all."""
     cur = membership.join(_prior_dates(membership).where(F.col("prior_date").isNotNull()), "rebalance_date")
     prev = membership.select(F.col("rebalance_date").alias("prior_date"), "entity_id")
     new = cur.join(prev, ["prior_date", "entity_id"], "left_anti")
     ranked = new.withColumn("_pos", F.row_number().over(_by_rank()))
-    return ranked.where(F.col("_pos") <= limit).select("rebalance_date", "entity_id", "rank", "weight")
+    kept = ranked if limit is None else ranked.where(F.col("_pos") <= limit)
+    return kept.select("rebalance_date", "entity_id", "rank", "weight")
 
 
-def index_exits(membership: DataFrame, limit: int = 25) -> DataFrame:
-    """Members of the previous rebalance missing from each rebalance, first by prior rank."""
+def index_exits(membership: DataFrame, limit: int | None = 25) -> DataFrame:
+    """Members of the previous rebalance missing from each rebalance, first by prior rank; ``limit`` None keeps all."""
     pairs = _prior_dates(membership).where(F.col("prior_date").isNotNull())
     prev = membership.select(F.col("rebalance_date").alias("prior_date"), "entity_id",
                              F.col("rank").alias("prior_rank"), F.col("weight").alias("prior_weight"))
@@ -129,7 +130,8 @@ def index_exits(membership: DataFrame, limit: int = 25) -> DataFrame:
     cur = membership.select("rebalance_date", "entity_id")
     gone = left_rows.join(cur, ["rebalance_date", "entity_id"], "left_anti")
     w = Window.partitionBy("rebalance_date").orderBy("prior_rank", "entity_id")
-    return gone.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= limit).select(
+    ranked = gone.withColumn("_pos", F.row_number().over(w))
+    return (ranked if limit is None else ranked.where(F.col("_pos") <= limit)).select(
         "rebalance_date", "entity_id", "prior_date", "prior_rank", "prior_weight")
 
 
@@ -178,19 +180,18 @@ def published_on_date(constituents: DataFrame, membership: DataFrame, day: str |
         "rebalance_date", "rank", "entity_id", "name", "developer", "weight", "score", "edr_7d_mean", "edr_mom")
 
 
-def weekly_report(membership: DataFrame, constituents: DataFrame, top_n: int = 10, limit: int = 25) -> DataFrame:
-    """One row per rebalance: concentration, top ten, entrants, exits and missing counts.
+def weekly_report(membership: DataFrame, constituents: DataFrame, top_n: int = 10) -> DataFrame:
+    """One row per rebalance: concentration, top ten, every entrant and exit, and missing counts.
 
-    The nested lists are cut to their report length before collection, so
-    each is bounded (10 or 25 entries).
+    The nested lists are bounded by the number of members of an index.
     """
     conc = concentration_summary(membership)
     top = top_constituents(constituents, top_n).where(F.col("page") == 1).groupBy("rebalance_date").agg(
         F.sort_array(F.collect_list(F.struct("position", "entity_id", "name", "weight", "edr_7d_mean", "edr_mom")))
         .alias("top_ten"))
-    ent = index_entrants(membership, limit).groupBy("rebalance_date").agg(
+    ent = index_entrants(membership, None).groupBy("rebalance_date").agg(
         F.sort_array(F.collect_list(F.struct("rank", "entity_id", "weight"))).alias("entrants"))
-    ex = index_exits(membership, limit).groupBy("rebalance_date").agg(
+    ex = index_exits(membership, None).groupBy("rebalance_date").agg(
         F.sort_array(F.collect_list(F.struct("prior_rank", "entity_id", "prior_weight"))).alias("exits"))
     dq = data_quality_summary(constituents).groupBy("rebalance_date").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "missing"))).alias("missing"))

@@ -52,7 +52,7 @@ where rn = 1
 class Collection:
     """Lazily built DataFrames of the daily collection over a tables folder."""
 
-    def __init__(self, spark: SparkSession, root: str, *, chart_limit: int = DEFAULT_CHART_LIMIT,
+    def __init__(self, spark: SparkSession, root: str, *, chart_limit: int | None = DEFAULT_CHART_LIMIT,
                  freshness: FreshnessParams = FreshnessParams(), day: str | None = None):
         self.spark = spark
         self.root = root
@@ -134,13 +134,6 @@ class Collection:
             raise ValueError("no landed responses")
         return str(day)
 
-    def last_ranked_day(self) -> str:
-        """The newest day whose chart produced a ranking (a complete collection)."""
-        day = self.ranked.agg(F.max("snapshot_date")).first()[0]
-        if day is None:
-            raise ValueError("no usable chart pages")
-        return str(day)
-
 
 def _stored(spark: SparkSession, df: DataFrame, path: str, columns: list[str]) -> DataFrame:
     """Read back a dataset just written from ``df`` (with its schema, so an empty one reads)."""
@@ -245,22 +238,26 @@ def prune_snapshot(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def daily_collection(spark: SparkSession, root: str, day: str | None = None,
-                     out: str | None = None) -> DataFrame:
+                     out: str | None = None, limit: int | None = None) -> DataFrame:
     """One day's collection: ranked, enriched and pruned rows stored under the day.
 
     ``out`` receives ``ranked/``, ``enriched/``, ``pruned/`` and
     ``chart_rejects/``, each partitioned by snapshot_date; rerunning a day
-    replaces only that day. ``day`` defaults to the newest day whose chart
-    could be ranked. Returns the pruned rows of the day.
+    replaces only that day, also where it yields no rows now. ``day`` defaults to
+    the newest landed day; when none of its charts can be ranked, that is an
+    error. ``limit`` cuts each chart to its first games. Returns the pruned rows of the day.
     """
     out = out or scratch_folder(spark, "collection")
-    day = day or Collection(spark, root).last_ranked_day()
-    run = Collection(spark, root, day=day)
+    newest = None if day else Collection(spark, root).last_day()
+    run = Collection(spark, root, day=day or newest, chart_limit=limit)
+    if newest and run.ranked.isEmpty():
+        raise ValueError(f"no chart of {newest}, the newest landed day, can be ranked")
+    day = day or newest
     writers.replace_partitions(run.chain.filter(F.col("state") == "no_ids").drop("ids"),
-                               os.path.join(out, "chart_rejects"), ["snapshot_date"])
-    writers.replace_partitions(run.ranked, os.path.join(out, "ranked"), ["snapshot_date"])
-    writers.replace_partitions(run.enriched, os.path.join(out, "enriched"), ["snapshot_date"])
-    writers.replace_partitions(run.pruned, os.path.join(out, "pruned"), ["snapshot_date"])
+                               os.path.join(out, "chart_rejects"), ["snapshot_date"], replaced=[day])
+    writers.replace_partitions(run.ranked, os.path.join(out, "ranked"), ["snapshot_date"], replaced=[day])
+    writers.replace_partitions(run.enriched, os.path.join(out, "enriched"), ["snapshot_date"], replaced=[day])
+    writers.replace_partitions(run.pruned, os.path.join(out, "pruned"), ["snapshot_date"], replaced=[day])
     pruned = _stored(spark, run.pruned, os.path.join(out, "pruned"), collection.PRUNED_COLUMNS)
     return pruned.filter(F.col("snapshot_date") == F.lit(day).cast("date"))
 

@@ -88,7 +88,8 @@ def publish_exports(spark: SparkSession, root: str, out: str | None = None, form
     # Keyword lists of each date's newest snapshot day: the per-day keyword
     # counts are computed once over all days, then mapped to publish dates.
     days = snapshots.dedupe_snapshots(read_table(spark, root, "game_days"))
-    per_day = keywords.rank_keywords(keywords.keyword_counts(days, ["snapshot_date"], params), ["snapshot_date"])
+    counts = keywords.keyword_counts(days, ["snapshot_date"], params)
+    per_day = keywords.rank_keywords(keywords.suppress_dominated_unigrams(counts, params, ["snapshot_date"]), ["snapshot_date"])
     day_of = (dates.join(days.select("snapshot_date").distinct(), F.col("snapshot_date") <= F.col("rebalance_date"))
               .groupBy("rebalance_date").agg(F.max("snapshot_date").alias("snapshot_date")))
     keyword_lists = per_day.join(F.broadcast(day_of), "snapshot_date")

@@ -433,7 +433,8 @@ def update_membership_history(run: IndexRun, store: str) -> DataFrame:
     Partitions are replaced per rebalance date, so a rerun date replaces its
     members instead of adding to them, and other dates are untouched.
     """
-    writers.replace_partitions(run.membership, store, ["rebalance_date"])
+    dates = [r[0] for r in run.calendar.select("rebalance_date").distinct().collect()]
+    writers.replace_partitions(run.membership, store, ["rebalance_date"], replaced=dates)
     return read_if_exists(run.spark, store, MEMBERSHIP_SCHEMA).select(*rebalance.MEMBERSHIP_COLUMNS)
 
 

@@ -1,7 +1,7 @@
 """Streaming jobs run as scheduled incremental passes (trigger availableNow).
 
-The stored tables folder serves as the landing folder; every new Parquet file
-of the named table is picked up once. Outputs and checkpoints go to ``out``
+The stored table serves as the landing place, be it one file or a folder of part
+files; every new Parquet file of it is picked up once. Outputs and checkpoints go to ``out``
 (default: a new folder under the session's checkpoint root); rerunning with
 the same ``out`` resumes where the previous run stopped.
 """
@@ -11,22 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartdex.session import scratch_folder
+from chartdex.sources.tables import table_path
 from chartdex.streaming import feature_stream as features
 from chartdex.streaming import response_stream as responses
 from chartdex.streaming import snapshot_stream as snapshots
 
 
+def _landing(root: str, name: str) -> str:
+    """The table's path as a pattern, as a stream takes no plain path of a single file."""
+    return table_path(root, name) + "*"
+
+
 def snapshot_ingest_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Ingest landed run files into date-partitioned snapshots with revenue."""
     out = out or scratch_folder(spark, "snapshot-stream")
-    snapshots.run_ingest(spark, root, out, glob="run_files.parquet")
+    snapshots.run_ingest(spark, _landing(root, "run_files"), out)
     return snapshots.read_snapshots(spark, out)
 
 
 def feature_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Advance per-game rolling features from streamed snapshot rows."""
     out = out or scratch_folder(spark, "feature-stream")
-    features.start_feature_stream(spark, root, out, glob="game_days.parquet").awaitTermination()
+    features.start_feature_stream(spark, _landing(root, "game_days"), out).awaitTermination()
     features.publish_features(spark, out)
     return features.current_features(spark, out)
 
@@ -38,5 +44,5 @@ def response_ingest_stream(spark: SparkSession, root: str, out: str | None = Non
     are under ``out``/tables.
     """
     out = out or scratch_folder(spark, "response-stream")
-    responses.start_response_stream(spark, root, out, glob="responses.parquet").awaitTermination()
+    responses.start_response_stream(spark, _landing(root, "responses"), out).awaitTermination()
     return responses.ingest_summary(spark, out)

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 
 SUPPORTED_FORMATS = ("csv", "json", "parquet")
 
+#: Text is written and read as it is: white space at its ends stays.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def normalize_formats(formats) -> list[str]:
     """Trim and lower-case format names; an unknown name is an error."""
@@ -31,7 +34,7 @@ def _writer(df: DataFrame, fmt: str, mode: str, partition_by):
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "csv":
-        w = w.option("header", True).option("quote", '"').option("escape", '"')
+        w = w.options(**CSV_OPTIONS)
     elif fmt == "json":
         w = w.option("ignoreNullFields", False)
     return w
@@ -43,8 +46,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> str:
-    """Overwrite only the partitions present in ``df`` (a rerun replaces its dates)."""
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", replaced=()) -> str:
+    """Overwrite the partitions present in ``df``, and those of ``replaced``.
+
+    ``replaced`` lists the values of a single partition column that the run is
+    responsible for: one without new rows is overwritten by no rows.
+    """
+    if replaced:
+        (column,) = partition_by
+        present = {str(r[0]) for r in df.select(column).distinct().collect()}  # one row per partition
+        nothing = df.drop(column).limit(0)
+        for value in sorted({str(v) for v in replaced} - present):
+            _writer(nothing, fmt, "overwrite", None).format(fmt).save(os.path.join(path, f"{column}={value}"))
     (_writer(df, fmt, "overwrite", partition_by)
      .option("partitionOverwriteMode", "dynamic").format(fmt).save(path))
     return path
@@ -68,7 +81,7 @@ def read_back(spark, path: str, fmt: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("quote", '"').option("escape", '"')
+        reader = reader.options(**CSV_OPTIONS, multiLine=True)
         if schema is None:
             reader = reader.option("inferSchema", True)
     return reader.format(fmt).load(path)

@@ -75,7 +75,7 @@ def chart_ids(body: Column) -> Column:
 
 def chart_pages(responses: DataFrame) -> DataFrame:
     """One row per successful, parsable chart response with its chart, token and ids."""
-    pages = parsed(of_kind(unique_responses(responses), "chart"))
+    pages = parsed(unique_responses(of_kind(responses, "chart")))
     return pages.select(
         "snapshot_date", "request_id", "page", "fetched_at",
         _first_string(F.col("doc"), SORT_ID_PATHS).alias("sort_id"),
@@ -124,7 +124,7 @@ def chart_page_chain(chosen: DataFrame) -> DataFrame:
     )
 
 
-def chart_rank(chain: DataFrame, limit: int = 1500) -> DataFrame:
+def chart_rank(chain: DataFrame, limit: int | None = 1500) -> DataFrame:
     """Rank each chart-day's games: ok pages in page order, first appearance wins."""
     ids = chain.filter(F.col("state") == "ok").select(
         "snapshot_date", "sort_id", "page", F.posexplode("ids").alias("position", "entity_id"))
@@ -132,7 +132,8 @@ def chart_rank(chain: DataFrame, limit: int = 1500) -> DataFrame:
         F.min(F.struct("page", "position")).alias("_at"))
     order = Window.partitionBy("snapshot_date", "sort_id").orderBy(F.col("_at.page"), F.col("_at.position"))
     ranked = first.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.filter(F.col("rank") <= limit).select("snapshot_date", "sort_id", "entity_id", "rank")
+    kept = ranked if limit is None else ranked.filter(F.col("rank") <= limit)
+    return kept.select("snapshot_date", "sort_id", "entity_id", "rank")
 
 
 def _latest(df: DataFrame, keys: list[str], order: list[str], payload: list[str]) -> DataFrame:
@@ -151,7 +152,7 @@ def _lenient_number(v: Column) -> Column:
 
 def _batch_elements(responses: DataFrame, kind: str) -> DataFrame:
     """Elements of the ``data`` array of successful batch responses, with their position."""
-    docs = parsed(of_kind(unique_responses(responses), kind))
+    docs = parsed(of_kind(responses, kind))  # copies of a response tie in ``_latest``
     docs = docs.withColumn("_items", F.try_variant_get("doc", "$.data", "array<variant>"))
     return docs.select(
         "snapshot_date", "request_id", "fetched_at",
@@ -219,7 +220,7 @@ def flatten_votes(responses: DataFrame) -> DataFrame:
 
 def _per_target(responses: DataFrame, kind: str) -> DataFrame:
     """Responses of one per-game kind, any status, with a known target."""
-    return of_kind(unique_responses(responses), kind, ok_only=False).filter(F.col("target_id").isNotNull())
+    return of_kind(responses, kind, ok_only=False).filter(F.col("target_id").isNotNull())
 
 
 def flatten_favorites(responses: DataFrame) -> DataFrame:
