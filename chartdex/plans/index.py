@@ -347,9 +347,9 @@ def daily_index_return(spark: SparkSession, root: str) -> DataFrame:
     return IndexRun(spark, root).daily_returns()
 
 
-def index_level(spark: SparkSession, root: str) -> DataFrame:
-    """The index level series chained from 1000."""
-    return IndexRun(spark, root).levels()
+def index_level(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The index level series chained from 1000, also written as CSV and JSON under ``out``."""
+    return _published(IndexRun(spark, root).levels(), out or scratch_folder(spark, "index-level"))
 
 
 def index_level_strict(spark: SparkSession, root: str) -> DataFrame:
@@ -364,15 +364,21 @@ def daily_rebalance_level(spark: SparkSession, root: str) -> DataFrame:
     return IndexRun(spark, root, calendar=calendar).levels()
 
 
+def _published(df: DataFrame, out: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write one result in every format and read the Parquet copy back."""
+    written = writers.write_multi_format(df, out, writers.SUPPORTED_FORMATS, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(written["parquet"]).select(*df.columns)
+
+
 # ---- reports -------------------------------------------------------------
 
 def _constituents(run: IndexRun) -> DataFrame:
     return reports.constituent_table(run.membership, run.ranked, run.revenue)
 
 
-def constituent_table(spark: SparkSession, root: str) -> DataFrame:
-    """Members with weights, scores, features and snapshot fields."""
-    return _constituents(IndexRun(spark, root))
+def constituent_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Members with weights, scores, features and snapshot fields, also written as CSV and JSON per rebalance date."""
+    return _published(_constituents(IndexRun(spark, root)), out or scratch_folder(spark, "constituents"), ["rebalance_date"])
 
 
 def concentration_summary(spark: SparkSession, root: str) -> DataFrame:

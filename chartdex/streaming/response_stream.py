@@ -7,7 +7,7 @@ Each micro-batch is handled in ``foreachBatch``:
 2. failed (non-200) and malformed (missing or unparsable body) responses are
    copied with their reason under ``quarantine/batch_id=N``;
 3. only the snapshot dates the batch touched are re-flattened from all
-   landed responses of those dates (a partition-pruned read) and replaced in
+   landed responses of those dates and replaced in
    each table with a dynamic partition overwrite.
 
 Step 3 is why the tables equal a batch flattening of everything landed,
