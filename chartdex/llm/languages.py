@@ -29,7 +29,9 @@ SAMPLE_TEXTS, SAMPLE_WORDS = 300, 192
 FEATURES = 1 << 17
 PASSES, RATE, DECAY = 60, 0.15, 1e-4
 #: Words, and distinct words, that are looked at together; this bounds memory.
-CHUNK_WORDS, CHUNK_UNIQUE = 150_000, 30_000
+CHUNK_WORDS, CHUNK_UNIQUE = 50_000, 8_000
+#: Texts are split into words together up to this many bytes; one longer text is taken alone.
+CHUNK_BYTES = 4 << 20
 
 
 def word_features(unique: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -105,6 +107,15 @@ class Tagger:
 
     def label(self, texts: pa.Array) -> Iterator[tuple[str, float, int]]:
         """(language, mean probability over the words with letters, number of languages seen) per text."""
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < len(texts):
+            done = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, done + CHUNK_BYTES, "right")))
+            yield from self._label_together(texts.slice(first, last - first))
+            first = last
+
+    def _label_together(self, texts: pa.Array) -> Iterator[tuple[str, float, int]]:
         split = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
         bounds = split.offsets.to_numpy().astype(np.int64)
         coded = split.flatten().dictionary_encode()
@@ -190,17 +201,21 @@ def train_tagger(labelled: DataFrame, text: str = "text", lang: str = "lang") ->
 def with_language(docs: DataFrame, tagger: Tagger | None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: the key, ``lang_pred``, ``score`` and ``n_languages`` with at least a twentieth of the words.
 
-    Null texts and texts without letters are ``und`` with score 0.
+    Null texts and texts without letters are ``und`` with score 0. Where the key is a struct that
+    holds the text, ``text`` names that field (``row.text``), so that the text is passed on once.
     """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(tagger)  # fixed size: FEATURES rows
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(model.value.label(batch.column(1))) if model.value else [(UNKNOWN, 0.0, 0)] * len(batch)
+            texts = pc.struct_field(batch.column(0), field) if inside else batch.column(1)
+            found = list(model.value.label(texts)) if model.value else [(UNKNOWN, 0.0, 0)] * len(batch)
             columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.int32()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
     names = [key, "lang_pred", "score", "n_languages"]
-    rows = docs.select(key, text)
+    holder, _, field = text.rpartition(".")
+    inside = holder == key
+    rows = docs.select(key) if inside else docs.select(key, text)
     return rows.mapInArrow(label, f"`{key}` {rows.schema[key].dataType.simpleString()}, lang_pred string, score double, n_languages int")
