@@ -32,12 +32,12 @@ def effective_rebalance(snapshot_dates: DataFrame, rebalance_dates: DataFrame, s
 def member_returns(returns: DataFrame, effective: DataFrame, membership: DataFrame) -> DataFrame:
     """Each member's log return on each snapshot date, with the weight in force.
 
-    ``effective`` has one row per date and ``membership`` at most N rows per
-    rebalance, so both sides are small next to the returns; adaptive execution
-    broadcasts them when their measured size allows.
+    ``effective`` has one row per calendar day and is broadcast, so the returns
+    are not dealt by date. ``membership`` has at most N rows per rebalance;
+    adaptive execution broadcasts it when its measured size allows.
     """
     joined = (returns.select("entity_id", "snapshot_date", "log_ret")
-              .join(effective, "snapshot_date")
+              .join(F.broadcast(effective), "snapshot_date")
               .join(membership.select("rebalance_date", "entity_id", "weight"), ["rebalance_date", "entity_id"]))
     return joined.select("snapshot_date", "entity_id", "rebalance_date",
                          _finite_or_zero("weight").alias("weight"), _finite_or_zero("log_ret").alias("log_ret"))

@@ -33,19 +33,15 @@ def latest_as_of(keys: DataFrame, calendar: DataFrame) -> DataFrame:
 
     Joining history to the calendar on ``snapshot_date <= rebalance_date`` would
     multiply all history by all dates. Instead each row gets its validity
-    interval [snapshot_date, next snapshot of the game); the distinct intervals
-    (bounded by dates squared, independent of the number of games) are matched
-    to the calendar, and rows pick up only the dates inside their interval by
-    an equi-join. Exactly one row per game and calendar date comes out.
+    interval [snapshot_date, next snapshot of the game) and picks the dates
+    inside it from the calendar, held as one array (bounded by its days), so
+    no join is needed. Exactly one row per game and calendar date comes out.
     """
-    iv = keys.select("entity_id", "snapshot_date").withColumn(
-        "next_date", F.coalesce(F.lead("snapshot_date").over(by_game()), F.lit(OPEN_END)))
-    spans = iv.select("snapshot_date", "next_date").distinct()
-    cal = calendar.select("rebalance_date")
-    span_dates = spans.join(
-        cal, (cal["rebalance_date"] >= spans["snapshot_date"]) & (cal["rebalance_date"] < spans["next_date"]))
-    return iv.join(span_dates, ["snapshot_date", "next_date"]).select(
-        "rebalance_date", "entity_id", "snapshot_date")
+    dates = calendar.agg(F.collect_set("rebalance_date")).scalar()
+    next_date = F.coalesce(F.lead("snapshot_date").over(by_game()), F.lit(OPEN_END))
+    iv = keys.select("entity_id", "snapshot_date", next_date.alias("next_date"), dates.alias("dates"))
+    inside = F.filter("dates", lambda d: (d >= F.col("snapshot_date")) & (d < F.col("next_date")))
+    return iv.select(F.explode(inside).alias("rebalance_date"), "entity_id", "snapshot_date")
 
 
 def score_universe(rows: DataFrame, params: RebalanceParams = RebalanceParams()) -> DataFrame:

@@ -220,7 +220,8 @@ class IndexRun:
 
     @cached_property
     def asof(self) -> DataFrame:
-        return rebalance.latest_as_of(self.features, self.calendar)
+        keys = self.panel.select("entity_id", "snapshot_date").distinct()
+        return rebalance.latest_as_of(keys, self.calendar)
 
     @cached_property
     def ranked(self) -> DataFrame:
@@ -232,7 +233,7 @@ class IndexRun:
 
     def effective(self, strict: bool = False) -> DataFrame:
         return levels.effective_rebalance(
-            self.snapshots.select("snapshot_date"), self.membership.select("rebalance_date"), strict)
+            self.panel.select("snapshot_date"), self.membership.select("rebalance_date"), strict)
 
     def member_returns(self, strict: bool = False) -> DataFrame:
         return levels.member_returns(self.returns, self.effective(strict), self.membership)
