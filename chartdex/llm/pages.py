@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartdex.functions.ranking import ordered_position
-from chartdex.llm.corpus import checkpointed
+from chartdex.functions.ranking import join_back, ordered_position
+from chartdex.llm.corpus import checkpointed, staged
 from chartdex.session import ship_package
 
 #: Pages compared with each other in one group; the last group of a host may be almost twice as large.
@@ -96,7 +97,7 @@ def page_lines(page: str) -> list[Line]:
     return lines
 
 
-def shared_lines(first: list[str], second: list[str]) -> tuple[set[int], set[int]]:
+def shared_lines(first: list, second: list) -> tuple[set[int], set[int]]:
     """Positions of one longest common subsequence in both lists."""
     known = set(first) & set(second)
     a, b = [i for i, x in enumerate(first) if x in known], [j for j, x in enumerate(second) if x in known]
@@ -123,48 +124,72 @@ def shared_lines(first: list[str], second: list[str]) -> tuple[set[int], set[int
     return {i for i, _ in out}, {j for _, j in out}
 
 
-def own_texts(pages: list[str]) -> list[str]:
-    """Main texts of neighbouring pages of one host, in URL order."""
-    lines = [page_lines(p or "") for p in pages]
+def template_lines(pages: list[list[int]], has_article: list[bool]) -> list[set[int]]:
+    """Positions of the lines that each page shares with its neighbours; pages of one host in URL order, lines as hashes.
+
+    Two neighbours with an article each are not compared, as their text does not depend on it.
+    """
     drop: list[set[int]] = [set() for _ in pages]
     for k in range(len(pages) - 1):
-        if any(x.zone == UNSURE for x in lines[k] + lines[k + 1]):
-            for at, positions in zip((k, k + 1), shared_lines(*([x.text for x in lines[i]] for i in (k, k + 1))), strict=True):
+        if not (has_article[k] and has_article[k + 1]):
+            for at, positions in zip((k, k + 1), shared_lines(pages[k], pages[k + 1]), strict=True):
                 drop[at] |= positions
-    out = []
-    for rows, shared in zip(lines, drop, strict=True):
-        has_own = any(x.zone == OWN for x in rows)
-        out.append("\n\n".join(x.text for i, x in enumerate(rows) if x.zone == OWN or not has_own and i not in shared))
-    return out
+    return drop
 
 
-def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
-    """Per page: ``page_id``, ``url``, ``text`` and ``n_chars``.
+def _with_lines(rows: DataFrame) -> DataFrame:
+    """Replace the last column, a page, by ``lines``: each its zone digit and its text, with line feeds between them."""
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marked = ["\n".join(f"{x.zone}{x.text}" for x in page_lines(p or "")) for p in batch.column(3).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(marked, pa.string())], ["page_id", "url", "page_hash", "lines"])
 
-    Null pages have the empty text. A page without a host is compared with
-    others without one. Only keys and URLs are sorted; a page's place among its
-    host's pages decides its group, so a large host is spread over many groups.
-    Two copies of a page that are neighbours share every line: outside an
-    article, all their text is then template.
-    """
-    ship_package(pages.sparkSession)
-    rows = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"), F.col(page).alias("html"))
+    parsed = rows.mapInArrow(parse, "page_id long, url string, page_hash long, lines string")
+    return parsed.withColumn("lines", F.filter(F.split("lines", "\n"), lambda x: x != ""))
+
+
+def _groups(keys: DataFrame) -> DataFrame:
+    """The host, place and group of every (page_id, url). A page's place among its host's pages decides its group."""
     parts = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
     address = F.coalesce("url", F.lit(""))
-    keys = rows.select("page_id", "url").distinct().select(
-        "page_id", "url", F.lower(F.regexp_extract(address, parts, 1)).alias("host"),
-        F.regexp_extract(address, parts, 2).alias("path"))
+    keys = keys.distinct().select("page_id", "url", F.lower(F.regexp_extract(address, parts, 1)).alias("host"),
+                                  F.regexp_extract(address, parts, 2).alias("path"))
     placed = ordered_position(keys, ["host"], [F.col("path"), F.col("url"), F.col("page_id")], "place")
     sizes = keys.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
     last = F.greatest(F.floor(F.col("n") / GROUP_PAGES) - 1, F.lit(0))
-    groups = checkpointed(placed.join(sizes, "host").select(
-        F.col("page_id").alias("k"), F.col("url").alias("u"), "host", "place",
-        F.least(F.floor((F.col("place") - 1) / GROUP_PAGES), last).alias("part")))
-    joined = rows.join(groups, F.col("page_id").eqNullSafe(F.col("k")) & F.col("url").eqNullSafe(F.col("u"))).drop("k", "u")
+    return checkpointed(placed.join(sizes, "host").select(
+        "page_id", "url", "host", "place", F.least(F.floor((F.col("place") - 1) / GROUP_PAGES), last).alias("part")))
 
-    def extract(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["place"], kind="stable")
-        texts = own_texts(frame["html"].tolist())
-        return pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
-    return joined.groupBy("host", "part").applyInPandas(extract, "page_id long, url string, text string, n_chars long")
+def _compared(table: pa.Table) -> pa.Table:
+    table = table.sort_by([("place", "ascending"), ("page_hash", "ascending")])
+    has_article = table["has_article"].to_pylist()
+    drop = template_lines(table["signs"].to_pylist(), has_article)
+    found = [(i, k) for i, positions in enumerate(drop) if not has_article[i] for k in sorted(positions)]
+    return table.select(["page_id", "url", "page_hash"]).take(pa.array([i for i, _ in found], pa.int64())).append_column(
+        "line", pa.array([k for _, k in found], pa.int32()))
+
+
+def main_texts(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
+    """Per page: ``page_id``, ``url``, ``text`` and ``n_chars``.
+
+    Null pages have the empty text. A page without a host is compared with
+    others without one. Pages are compared by the hashes of their lines, in
+    groups of neighbours, so neither a large host nor any text gathers in one
+    task. Two copies of a page that are neighbours share every line: outside an
+    article, all their text is then template.
+    """
+    ship_package(pages.sparkSession)
+    names = ["page_id", "url", "page_hash"]
+    rows = _with_lines(pages.select(F.col(key).cast("long").alias("page_id"), F.col(url).alias("url"), F.xxhash64(page).alias("page_hash"), page))
+    has_article = F.exists("lines", lambda x: x.startswith(str(OWN)))
+    signs = rows.select(*names, has_article.alias("has_article"), F.transform("lines", lambda x: F.xxhash64(F.substr(x, F.lit(2)))).alias("signs"))
+    groups = _groups(pages.select(F.col(key).cast("long").alias("page_id"), F.col(url).alias("url")))
+    grouped = join_back(signs, groups, names[:2], "inner").groupBy("host", "part")
+    shared = grouped.applyInArrow(_compared, "page_id long, url string, page_hash long, line int")
+    template = staged(shared.groupBy(*names).agg(F.collect_set("line").alias("template")), "template-lines")
+
+    own = F.when(has_article, F.filter("lines", lambda x: x.startswith(str(OWN)))).otherwise(
+        F.filter("lines", lambda x, i: ~F.array_contains(F.coalesce("template", F.array().cast("array<int>")), i)))
+    text = F.array_join(F.transform(own, lambda x: F.substr(x, F.lit(2))), "\n\n")
+    return join_back(rows, template, names).select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -7,20 +7,28 @@ import os
 import random
 import re
 
-from chartdex.llm.pages import main_texts, own_texts, shared_lines
+from chartdex.llm.pages import main_texts, shared_lines
 
 PAGE = ("<html><head><title>t</title><script>var x='<p>no</p>';</script></head><body><header>Site</header><nav><a>Home</a></nav>"
         "<div class='ad'>buy</div><article><h1>A &amp; B</h1><p><b>One<br>two  three<p>Quoted&nbsp;line</p>"
         "<form>mail</form><section class='comments'><p>nice!</p></section></article><footer>&copy; x</footer></body></html>")
 
 
-def test_an_article_is_kept_without_the_parts_around_it():
-    assert own_texts([PAGE, PAGE]) == ["A & B\n\nOne two three\n\nQuoted line"] * 2
+def texts(spark, pages):
+    rows = [(i, f"http://h/{i}", p) for i, p in enumerate(pages)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
 
 
-def test_lines_shared_with_a_neighbour_go_where_markup_says_nothing():
+def test_an_article_is_kept_without_the_parts_around_it(spark):
+    assert texts(spark, [PAGE, PAGE]) == ["A & B\n\nOne two three\n\nQuoted line"] * 2
+
+
+def test_lines_shared_with_a_neighbour_go_where_markup_says_nothing(spark):
     pages = [f"<div>Welcome</div><div>Story {i}</div><p>Body {i}</p><div>All rights</div>" for i in range(3)]
-    assert own_texts(pages) == [f"Story {i}\n\nBody {i}" for i in range(3)]
+    assert texts(spark, pages) == [f"Story {i}\n\nBody {i}" for i in range(3)]
+    # An article's page is not changed by its neighbour, but helps to find the neighbour's template.
+    assert texts(spark, [pages[0], "<div>Welcome</div><article>Own</article>"]) == ["Story 0\n\nBody 0\n\nAll rights", "Own"]
 
 
 def test_common_subsequence_is_longest():
