@@ -169,6 +169,7 @@ class IndexRun:
                  rebalance_params: RebalanceParams = RebalanceParams(),
                  index_params: IndexParams = IndexParams(),
                  calendar: DataFrame | None = None,
+                 priced: DataFrame | None = None,
                  materialize: bool = True):
         self.spark = spark
         self.root = root
@@ -177,6 +178,7 @@ class IndexRun:
         self.rebalance_params = rebalance_params
         self.index_params = index_params
         self._calendar = calendar
+        self._priced = priced
         self.materialize = materialize
 
     def _cut(self, df: DataFrame) -> DataFrame:
@@ -193,6 +195,9 @@ class IndexRun:
 
     @cached_property
     def panel(self) -> DataFrame:
+        """Landed game-days, or the stored priced snapshots where the run was given them."""
+        if self._priced is not None:
+            return self._priced
         return read_table(self.spark, self.root, "game_days")
 
     @cached_property
@@ -202,6 +207,8 @@ class IndexRun:
     @cached_property
     def revenue(self) -> DataFrame:
         """De-duplicated snapshot rows with every revenue column."""
+        if self._priced is not None:
+            return self._priced
         return revenue.with_estimated_revenue(self.snapshots, self.revenue_params)
 
     @cached_property
@@ -281,9 +288,16 @@ def engagement_score(spark: SparkSession, root: str) -> DataFrame:
     return revenue.engagement_score(IndexRun(spark, root).snapshots)
 
 
-def estimated_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated daily revenue per game per day."""
-    return revenue.estimated_daily_revenue(IndexRun(spark, root).snapshots)
+def _stored_by_day(df: DataFrame, path: str) -> DataFrame:
+    """Write a table with one folder per snapshot date and read it back."""
+    writers.write_table(df, path, partition_by=["snapshot_date"])
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def estimated_daily_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Estimated daily revenue per game per day, stored by snapshot date under ``out``."""
+    rows = revenue.estimated_daily_revenue(IndexRun(spark, root).snapshots)
+    return _stored_by_day(rows, out or scratch_folder(spark, "daily-revenue"))
 
 
 def edr_with_offer_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -296,9 +310,9 @@ def developer_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     return revenue.developer_revenue_share(IndexRun(spark, root).revenue)
 
 
-def rolling_features(spark: SparkSession, root: str) -> DataFrame:
-    """Per-game rolling coverage, means, EMAs, momentum and volatility."""
-    return IndexRun(spark, root).features
+def rolling_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per-game rolling coverage, means, EMAs, momentum and volatility, stored by snapshot date under ``out``."""
+    return _stored_by_day(IndexRun(spark, root, materialize=False).features, out or scratch_folder(spark, "rolling-features"))
 
 
 def log_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -455,13 +469,13 @@ def index_run(spark: SparkSession, root: str, out: str | None = None) -> DataFra
     """The daily index run: snapshots and features stored per date, membership
     history updated, constituents, level series and report tables exported.
 
-    Returns the level series; ``out`` (default: a fresh folder under the
-    checkpoint root) receives every stored table.
+    The landed panel is de-duplicated and priced once; all later steps read
+    the stored snapshots. Returns the level series; ``out`` (default: a fresh
+    folder under the checkpoint root) receives every stored table.
     """
     out = out or scratch_folder(spark, "index-run")
-    run = IndexRun(spark, root)
-    writers.write_table(run.revenue.drop("game_passes", "dev_products"), os.path.join(out, "snapshots"),
-                        partition_by=["snapshot_date"])
+    priced = IndexRun(spark, root).revenue.drop("game_passes", "dev_products")
+    run = IndexRun(spark, root, priced=_stored_by_day(priced, os.path.join(out, "snapshots")))
     writers.write_table(run.features, os.path.join(out, "features"), partition_by=["snapshot_date"])
     update_membership_history(run, os.path.join(out, "membership"))
     constituents = _constituents(run)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SUPPORTED_FORMATS = ("csv", "json", "parquet")
 
@@ -41,7 +42,13 @@ def _writer(df: DataFrame, fmt: str, mode: str, partition_by):
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None, mode: str = "overwrite") -> str:
-    """Write one dataset; ``partition_by`` folders per value (e.g. per date)."""
+    """Write one dataset; ``partition_by`` folders per value (e.g. per date).
+
+    Rows are brought together by folder first, large folders over several
+    tasks, so that not every task writes a file into every folder.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     _writer(df, fmt, mode, partition_by).format(fmt).save(path)
     return path
 

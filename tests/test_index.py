@@ -127,3 +127,21 @@ def test_buffered_selection_keeps_members(spark, small):
         for e in before:
             if e in now.index and now[e] <= run.rebalance_params.exit_rank:
                 assert e in kept
+
+
+def test_stored_run_gives_the_same_level_and_one_file_a_day(spark, small, out_dir):
+    stored = jobs.index_run(spark, small, out_dir).orderBy("date").toPandas()
+    fresh = IndexRun(spark, small).levels().orderBy("date").toPandas()
+    assert len(stored) == len(fresh) and np.allclose(stored["index_level"], fresh["index_level"])
+    days = [d for d in os.listdir(os.path.join(out_dir, "snapshots")) if d.startswith("snapshot_date=")]
+    assert len(days) == spark.read.parquet(os.path.join(out_dir, "features")).select("snapshot_date").distinct().count()
+    for day in days:
+        assert sum(f.endswith(".parquet") for f in os.listdir(os.path.join(out_dir, "snapshots", day))) == 1
+
+
+def test_revenue_and_features_are_stored_by_day(spark, small, out_dir):
+    for name, job in (("revenue", jobs.estimated_daily_revenue), ("features", jobs.rolling_features)):
+        path = os.path.join(out_dir, name)
+        rows = job(spark, small, path)
+        assert rows.count() == spark.read.parquet(path).count() > 0
+        assert all(d.startswith(("snapshot_date=", "_", ".")) for d in os.listdir(path))
