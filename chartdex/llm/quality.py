@@ -20,7 +20,9 @@ from chartdex.llm.sparse_fit import fit_lasso
 #: Labelled texts that the model is fitted on, at most about this many.
 SAMPLE_ROWS = 12_000
 TREES, DEPTH, PENALTY = 24, 3, 0.002
-STATISTICS = ("log_words", "word_length", "distinct_words", "distinct_lines", "signs", "capitals", "digits", "stops", "top_run")
+#: Repetition is also measured within runs of this many words, which does not depend on a text's length.
+RUN_WORDS = 200
+STATISTICS = ("log_words", "word_length", "distinct_words", "distinct_lines", "signs", "capitals", "digits", "stops", "run_words")
 
 Rule = tuple[tuple[int, bool, float], ...]  # (statistic, whether above, bound)
 
@@ -34,13 +36,15 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         return (F.length(t) - F.length(F.regexp_replace(t, pattern, ""))) / chars
 
     lines = F.split(t, "\n")
+    starts = F.sequence(F.lit(1), n, F.lit(RUN_WORDS))
+    in_runs = F.aggregate(starts, F.lit(0), lambda total, i: total + F.size(F.array_distinct(F.slice(w, i, RUN_WORDS))))
     rows = docs.withColumn("_text", F.coalesce(F.col(text), F.lit(""))).withColumn("_split", F.split("_text", WORD_BREAK))
     return rows.withColumns({
         "log_words": F.log1p(F.size(w).cast("double")), "word_length": chars / n,
         "distinct_words": F.size(F.array_distinct(w)) / n,
         "distinct_lines": F.size(F.array_distinct(lines)) / F.size(lines),
         "signs": share(r"[^\p{L}\p{N}\s.,]++"), "capitals": share(r"\p{Lu}++"), "digits": share(r"[0-9]++"),
-        "stops": share(r"[.,]++"), "top_run": F.size(F.array_distinct(F.slice(w, 1, 200))) / F.least(n, F.lit(200)),
+        "stops": share(r"[.,]++"), "run_words": in_runs / n,
     }).drop("_text", "_split")
 
 

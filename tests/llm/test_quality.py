@@ -29,6 +29,13 @@ def test_held_out_accuracy_and_plain_evaluation(spark, data_dir):
     assert all(abs(got[k] - v) < 1e-9 for k, v in want.items())
 
 
+def test_repetition_counts_wherever_it_stands(documents):
+    fresh, again = " ".join(f"w{i}" for i in range(200)), " ".join(["again"] * 200)
+    docs = documents([fresh, f"{fresh} {again}", f"{again} {fresh}", f"{fresh} {fresh} x x"])
+    found = [r["run_words"] for r in with_statistics(docs).orderBy("doc_id").collect()]
+    assert np.allclose(found, [1, 201 / 400, 201 / 400, 401 / 402])
+
+
 def test_odd_texts_and_one_class(documents):
     docs = documents([None, "", " ", "word", "x" * 100000, "a b " * 50000])
     model = fit_rules(np.zeros((5, len(STATISTICS))), np.ones(5))
