@@ -23,6 +23,7 @@ from chartdex.llm.text_arrays import U64, mix
 from chartdex.session import ship_package
 
 UNKNOWN = "und"
+NO_LABEL = (UNKNOWN, 0.0, 0, 0.0)
 RUN_WORDS = 64
 #: Bounds of the training sample: texts per language, and neighbouring words taken from each.
 SAMPLE_TEXTS, SAMPLE_WORDS = 300, 192
@@ -105,8 +106,11 @@ class Tagger:
         score = np.stack([np.bincount(owner, self.weights[feature, k], n) for k in range(len(self.languages))], axis=1)
         return np.exp(np.maximum(score - score.max(axis=1, keepdims=True), -30))
 
-    def label(self, texts: pa.Array) -> Iterator[tuple[str, float, int]]:
-        """(language, mean probability over the words with letters, number of languages seen) per text."""
+    def label(self, texts: pa.Array) -> Iterator[tuple[str, float, int, float]]:
+        """(language, mean probability over the words with letters, number of languages seen, certainty) per text.
+
+        The certainty is the mean of each word's highest probability, whichever language that is.
+        """
         ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
         first = 0
         while first < len(texts):
@@ -115,7 +119,7 @@ class Tagger:
             yield from self._label_together(texts.slice(first, last - first))
             first = last
 
-    def _label_together(self, texts: pa.Array) -> Iterator[tuple[str, float, int]]:
+    def _label_together(self, texts: pa.Array) -> Iterator[tuple[str, float, int, float]]:
         split = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
         bounds = split.offsets.to_numpy().astype(np.int64)
         coded = split.flatten().dictionary_encode()
@@ -134,17 +138,19 @@ class Tagger:
             last = min(max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK_WORDS, "right")) - 1), len(texts))
             part, edges = codes[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
             if not len(part):
-                yield from [(UNKNOWN, 0.0, 0)] * (last - first)
+                yield from [NO_LABEL] * (last - first)
                 first = last
                 continue
             found = posteriors(evidence[part], np.exp(self.change), *_runs(edges)) * lettered[part][:, None]
             owner = np.repeat(np.arange(last - first), np.diff(edges))
             n = np.bincount(owner, lettered[part], last - first)
             total = np.stack([np.bincount(owner, found[:, k], last - first) for k in range(found.shape[1])], axis=1)
+            sure = np.bincount(owner, found.max(axis=1), last - first)
             seen = (total >= 0.05 * np.maximum(n, 1)[:, None]).sum(axis=1)
             for k in range(last - first):
                 best = int(total[k].argmax())
-                yield (self.languages[best], float(min(1.0, total[k, best] / n[k])), int(seen[k])) if n[k] else (UNKNOWN, 0.0, 0)
+                yield (self.languages[best], float(min(1.0, total[k, best] / n[k])), int(seen[k]),
+                       float(min(1.0, sure[k] / n[k]))) if n[k] else NO_LABEL
             first = last
 
 
@@ -199,8 +205,9 @@ def train_tagger(labelled: DataFrame, text: str = "text", lang: str = "lang") ->
 
 
 def with_language(docs: DataFrame, tagger: Tagger | None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: the key, ``lang_pred``, ``score`` and ``n_languages`` with at least a twentieth of the words.
+    """Per row: the key, ``lang_pred``, ``score``, ``n_languages`` with at least a twentieth of the words, and ``certainty``.
 
+    ``score`` is the share of one language, ``certainty`` how surely the words are in any of the known ones.
     Null texts and texts without letters are ``und`` with score 0. Where the key is a struct that
     holds the text, ``text`` names that field (``row.text``), so that the text is passed on once.
     """
@@ -210,12 +217,12 @@ def with_language(docs: DataFrame, tagger: Tagger | None, key: str = "doc_id", t
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pc.struct_field(batch.column(0), field) if inside else batch.column(1)
-            found = list(model.value.label(texts)) if model.value else [(UNKNOWN, 0.0, 0)] * len(batch)
-            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.int32()))]
+            found = list(model.value.label(texts)) if model.value else [NO_LABEL] * len(batch)
+            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.int32(), pa.float64()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
-    names = [key, "lang_pred", "score", "n_languages"]
+    names = [key, "lang_pred", "score", "n_languages", "certainty"]
     holder, _, field = text.rpartition(".")
     inside = holder == key
     rows = docs.select(key) if inside else docs.select(key, text)
-    return rows.mapInArrow(label, f"`{key}` {rows.schema[key].dataType.simpleString()}, lang_pred string, score double, n_languages int")
+    return rows.mapInArrow(label, f"`{key}` {rows.schema[key].dataType.simpleString()}, lang_pred string, score double, n_languages int, certainty double")
