@@ -38,11 +38,13 @@ KINDS = (
     Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}", ".", 0.6, r"\bip\b|address|host|server|login"),
     Kind("card", r"[0-9]++(?:[ -][0-9]++)*+", "", 0.8, r"card|visa|master|credit|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", 0.7, r"phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "", 0.9,
+    Kind("iban", r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11})", "", 0.9,
          r"iban|account|bank|konto|cuenta"),
     Kind("secret", r"(?i)(?<![a-z0-9])(?:password|passwd|secret|token|api[_-]?key|access[_-]?key)"
                    r"\s{0,3}[=:]\s{0,3}\"?[A-Za-z0-9/+_-]{8,}\"?", "=:", 0.8, r"login|auth|secret|config"),
 )
+#: An account number with all the capitals and digits that may belong to it, and its greatest length with spaces.
+ACCOUNT, ACCOUNT_CHARS = r"^[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", 64
 #: Kinds that are always reported once their own check passes.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -85,6 +87,23 @@ def mod97_valid(value: Column) -> Column:
     return rest == 1
 
 
+def _account_numbers(text: Column, starts: Column) -> Column:
+    """The account numbers that begin at ``starts``, the empty matches of their pattern.
+
+    Words in capitals and other numbers may follow one after a space, so every
+    end at a space is tried. The longest that passes the check counts, which
+    leaves no part of a number out. Numbers may overlap.
+    """
+    def whole(m: Column) -> Column:
+        run = F.regexp_extract(F.substring(text, m["start"] + 1, F.lit(ACCOUNT_CHARS + 1)), ACCOUNT, 0)
+        parts = F.split(run, " ")
+        tried = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), " "))
+        value = F.try_element_at(F.filter(tried, lambda v: _confirmed("iban", v)), F.lit(-1))
+        return F.struct(m["start"].alias("start"), (m["start"] + F.length(value)).alias("end"), value.alias("value"))
+
+    return F.filter(F.transform(starts, whole), lambda m: m["value"].isNotNull())
+
+
 def _confirmed(kind: str, value: Column) -> Column:
     if kind == "ip":
         parts = F.split(value, r"\.")
@@ -117,7 +136,8 @@ def _kind_spans(text: Column, rank: int, kind: Kind) -> Column:
             present = present | F.contains(text, F.lit(sign))
     else:
         present = text.rlike("[0-9][0-9 -]*[0-9]") if kind.name == "card" else text.rlike("[A-Z]{2}[0-9]{2}")
-    hits = F.filter(_spans_of(text, kind.pattern), lambda m: _confirmed(kind.name, m["value"]))
+    found = _spans_of(text, kind.pattern)
+    hits = _account_numbers(text, found) if kind.name == "iban" else F.filter(found, lambda m: _confirmed(kind.name, m["value"]))
 
     def scored(m: Column) -> Column:
         first = F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0))

@@ -73,6 +73,16 @@ def test_checksums_and_context(documents):
     assert spans[2][0]["score"] > spans[3][0]["score"]
 
 
+def test_account_numbers_end_before_other_capitals_and_digits(documents):
+    # Made up for the test: example numbers, no real accounts.
+    german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    docs = documents([f"{german} BIC COBADEFFXXX", f"{british} EUR 500", f"é😀 {german} {british} {german}.", f"AB12 {british} 7",
+                      f"{german}X", f"AB12 {'CD34 ' * 3000}"])
+    out = docs.select("doc_id", redacted(F.col("text"), F.filter(personal_spans(F.col("text")), lambda s: s["kind"] == "iban")).alias("t"))
+    found = [r["t"] for r in out.orderBy("doc_id").collect()]
+    assert found[:5] == ["[iban] BIC COBADEFFXXX", "[iban] EUR 500", "é😀 [iban] [iban] [iban].", "AB12 [iban] 7", f"{german}X"]
+
+
 def test_redaction_covers_every_span_once(documents):
     docs = documents(["call +1 (702) 555-0742 or me@x.org!", "clean", None, "+4111111111111111 end"])
     out = docs.select("doc_id", redacted(F.col("text"), personal_spans(F.col("text"))).alias("t"))
