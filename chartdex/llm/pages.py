@@ -149,7 +149,10 @@ def _with_lines(rows: DataFrame) -> DataFrame:
 
 
 def _groups(keys: DataFrame) -> DataFrame:
-    """The host, place and group of every (page_id, url). A page's place among its host's pages decides its group."""
+    """The host, place and group of every (page_id, url). A page's place among its host's pages decides its group.
+
+    The first page of a group is also the last of the group before, so that all neighbours meet.
+    """
     parts = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
     address = F.coalesce("url", F.lit(""))
     keys = keys.distinct().select("page_id", "url", F.lower(F.regexp_extract(address, parts, 1)).alias("host"),
@@ -157,8 +160,10 @@ def _groups(keys: DataFrame) -> DataFrame:
     placed = ordered_position(keys, ["host"], [F.col("path"), F.col("url"), F.col("page_id")], "place")
     sizes = keys.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
     last = F.greatest(F.floor(F.col("n") / GROUP_PAGES) - 1, F.lit(0))
-    return checkpointed(placed.join(sizes, "host").select(
-        "page_id", "url", "host", "place", F.least(F.floor((F.col("place") - 1) / GROUP_PAGES), last).alias("part")))
+    part = F.least(F.floor((F.col("place") - 1) / GROUP_PAGES), last)
+    opens = (part > 0) & (F.col("place") - 1 == part * GROUP_PAGES)
+    parts_of = F.when(opens, F.array(part - 1, part)).otherwise(F.array(part))
+    return checkpointed(placed.join(sizes, "host").select("page_id", "url", "host", "place", F.explode(parts_of).alias("part")))
 
 
 def _compared(table: pa.Table) -> pa.Table:

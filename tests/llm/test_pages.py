@@ -7,7 +7,7 @@ import os
 import random
 import re
 
-from chartdex.llm.pages import main_texts, shared_lines
+from chartdex.llm.pages import GROUP_PAGES, main_texts, shared_lines
 
 PAGE = ("<html><head><title>t</title><script>var x='<p>no</p>';</script></head><body><header>Site</header><nav><a>Home</a></nav>"
         "<div class='ad'>buy</div><article><h1>A &amp; B</h1><p><b>One<br>two  three<p>Quoted&nbsp;line</p>"
@@ -31,6 +31,16 @@ def test_lines_shared_with_a_neighbour_go_where_markup_says_nothing(spark):
     assert texts(spark, [pages[0], "<div>Welcome</div><article>Own</article>"]) == ["Story 0\n\nBody 0\n\nAll rights", "Own"]
 
 
+def test_neighbours_are_compared_across_groups(spark):
+    def page(i):
+        return f"<p>Story {i}</p>" + "<p>Shared by two</p>" * (i in (GROUP_PAGES - 1, GROUP_PAGES)) + f"<p>Body {i}</p>"
+
+    n = 3 * GROUP_PAGES
+    rows = [(i, f"http://h/{i:03}", page(i)) for i in range(n)]
+    found = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r["text"] for r in found] == [f"Story {i}\n\nBody {i}" for i in range(n)]
+
+
 def test_common_subsequence_is_longest():
     def longest(a, b):
         row = [0] * (len(b) + 1)
