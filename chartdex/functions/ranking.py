@@ -37,8 +37,11 @@ def _join_back(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
 
 
 def ordered_position(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                     out: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = 1, 2, ... within each group of ``group_cols`` following ``order``."""
+                     out: str = "position", partitions: int | None = None, kind: str = "int") -> DataFrame:
+    """Add ``out`` = 1, 2, ... within each group of ``group_cols`` following ``order``.
+
+    ``kind`` is the type of the positions; groups of over two thousand million rows need ``long``.
+    """
     n = partitions or _partitions(df)
     keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     pid = F.spark_partition_id()
@@ -63,7 +66,7 @@ def ordered_position(df: DataFrame, group_cols: Sequence[str], order: Sequence[C
     # runs holds one row per (partition, group) present: bounded by partitions + groups.
     runs = F.broadcast(runs.select("_pid", *group_cols, "_first", "_before"))
     joined = _join_back(tagged, runs, ["_pid", *group_cols], "inner")
-    position = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int")
+    position = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast(kind)
     return joined.select(*df.columns, position.alias(out))
 
 
