@@ -9,11 +9,13 @@ from chartdex.llm.contamination import contained_items
 from chartdex.llm.corpus import read_corpus
 from chartdex.llm.fingerprints import neighbour_fingerprints
 from chartdex.llm.languages import train_tagger, with_language
+from chartdex.llm.lexical_search import ranked_documents
 from chartdex.llm.licences import licence_notices, train_notices
 from chartdex.llm.mixing import mixed_order
 from chartdex.llm.pages import main_texts
 from chartdex.llm.personal_data import span_report
 from chartdex.llm.quality import train_quality, with_quality
+from chartdex.llm.sharding import shard_listing
 from chartdex.llm.similar_documents import similar_groups
 
 #: Documents that score this much count as good.
@@ -73,3 +75,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = read_corpus(spark, root, "documents"), read_corpus(spark, root, "labels")
     scored = with_quality(docs, train_quality(docs, labels.where(~held_out())))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return ranked_documents(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of every document, and its place there."""
+    return shard_listing(read_corpus(spark, root, "documents"))

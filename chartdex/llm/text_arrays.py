@@ -17,6 +17,8 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Texts are hashed together up to this many bytes, which bounds memory; one longer text is taken alone.
 CHUNK_BYTES = 1 << 20
+#: Which bytes belong to words: all but spaces and line breaks.
+WORD_BYTES = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -52,12 +54,12 @@ def byte_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text the index of its first word (one more entry at the end)."""
     n = len(data)
     if not n:
         return np.zeros(0, U64), np.zeros(len(offsets), np.int64)
-    inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    inside = word_bytes[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     before = np.concatenate(([False], inside[:-1])) & ~edge[:-1]
