@@ -170,17 +170,20 @@ def hard_negatives(vectors: DataFrame, anchors: Column, key: str = "vec_id", vec
     size = min(MOST_ROWS, max(LEAST_ROWS, rows.count() // int(spark.conf.get("spark.sql.shuffle.partitions"))))
     blocks, n_blocks = _blocks(rows, size, scale)
     homes, _ = _blocks(rows.where("asked"), size, scale)
-    # A small block table: each anchor block goes to every candidate block.
-    dealt = homes.select(F.col("block").alias("home"), *[F.col(c).alias(f"own_{c}") for c in BLOCK_COLUMNS],
-                         F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
-    pairs = dealt.join(blocks, "block")
     own = [f"own_{c}" for c in BLOCK_COLUMNS]
+    homes = homes.select(F.col("block").alias("home"), *[F.col(c).alias(n) for c, n in zip(BLOCK_COLUMNS, own, strict=True)])
+
+    def pairs(anchor_blocks: DataFrame, first: str) -> DataFrame:
+        """Each anchor block beside each candidate block; every candidate block is a partition, as its work outweighs its size."""
+        sent = anchor_blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        joined = sent.repartition(n_blocks, "block").join(blocks.repartition(n_blocks, "block"), "block")
+        return joined.select(first, *own, *BLOCK_COLUMNS)
 
     best = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
-    chosen = _positives(pairs.select("home", *own, *BLOCK_COLUMNS), positives).withColumn("n", F.row_number().over(best)).where(
+    chosen = _positives(pairs(homes, "home"), positives).withColumn("n", F.row_number().over(best)).where(
         F.col("n") <= positives)
     asked = checkpointed(chosen.groupBy("home").agg(F.collect_list(F.struct("anchor_id", "positive_id", "positive_score")).alias("asked")))
-    found = _negatives(pairs.join(asked, "home").select("asked", *own, *BLOCK_COLUMNS), negatives, least, most)
+    found = _negatives(pairs(homes.join(asked, "home"), "asked"), negatives, least, most)
     best = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
