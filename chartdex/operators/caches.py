@@ -96,6 +96,26 @@ def merge_fetches(caches: DataFrame, fetched: DataFrame) -> DataFrame:
     return best.select("kind", "entity_id", "_p.*")
 
 
+def last_day_rows(favorites: DataFrame, offers: DataFrame) -> DataFrame:
+    """Cache rows of each game's last snapshot date in the fetched values of both kinds."""
+    def last(df: DataFrame, *values: str) -> DataFrame:
+        best = df.groupBy("entity_id").agg(F.max_by(F.struct("fetched_at", *values), "snapshot_date").alias("_p"))
+        return best.select("entity_id", "_p.*")
+
+    return cache_rows(last(favorites, "favorites_count"), last(offers, "pass_count", "avg_pass_price"))
+
+
+def attribute_table(merged: DataFrame) -> DataFrame:
+    """Merged cache rows as one row per game; a kind never fetched is null."""
+    def only(kind: str, column: str):
+        return F.max(F.when(F.col("kind") == kind, F.col(column)))  # at most one row per kind and game
+
+    return merged.groupBy("entity_id").agg(
+        only("favorites", "favorites_count").alias("favorites_count"), only("favorites", "fetched_at").alias("favorites_fetched_at"),
+        only("offers", "pass_count").alias("pass_count"), only("offers", "avg_pass_price").alias("avg_pass_price"),
+        only("offers", "fetched_at").alias("offers_fetched_at"))
+
+
 def refresh_worklist(wanted: DataFrame, fresh: DataFrame) -> DataFrame:
     """Per wanted game and kind, whether a fresh cached value exists."""
     kinds = wanted.select("entity_id").distinct().select(

@@ -8,15 +8,18 @@ to the ranking without multiplying rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartdex.operators import caches, collection
 from chartdex.params import FreshnessParams
-from chartdex.session import scratch_folder
+from chartdex.session import checkpointed, scratch_folder
 from chartdex.sinks import writers
 from chartdex.sources import responses as R
 from chartdex.sources.tables import read_table
@@ -49,23 +52,26 @@ where rn = 1
 """
 
 
+def on_days(days: Sequence[dt.date | str]) -> Column:
+    """Whether a row belongs to one of these snapshot dates; literal dates prune folders."""
+    return F.col("snapshot_date").isin([dt.date.fromisoformat(str(d)) for d in days])
+
+
 class Collection:
     """Lazily built DataFrames of the daily collection over a tables folder."""
 
     def __init__(self, spark: SparkSession, root: str, *, chart_limit: int | None = DEFAULT_CHART_LIMIT,
-                 freshness: FreshnessParams = FreshnessParams(), day: str | None = None):
+                 freshness: FreshnessParams = FreshnessParams(), days: Sequence[dt.date | str] | None = None):
         self.spark = spark
         self.root = root
         self.chart_limit = chart_limit
         self.freshness = freshness
-        self.day = day
+        self.days = days
 
     @cached_property
     def responses(self) -> DataFrame:
         rows = read_table(self.spark, self.root, "responses")
-        if self.day is not None:
-            rows = rows.filter(F.col("snapshot_date") == F.lit(self.day).cast("date"))
-        return rows
+        return rows if self.days is None else rows.filter(on_days(self.days))
 
     @cached_property
     def caches(self) -> DataFrame:
@@ -112,6 +118,14 @@ class Collection:
     def paid(self) -> DataFrame:
         return R.resolve_paid_access(self.details, self.places)
 
+    @cached_property
+    def last_fetches(self) -> DataFrame:
+        """Per kind and game, what its last day with a fetch yielded."""
+        key = ["snapshot_date", "entity_id"]
+        fav = self.favorites.drop("fetched_at").join(R.last_fetch(self.responses, "favorites"), key)
+        off = self.offers.join(R.last_fetch(self.responses, "offers"), key)
+        return caches.last_day_rows(fav, off)
+
     @cached_property
     def fresh_by_day(self) -> DataFrame:
         days = self.ranked.select("snapshot_date").distinct()
@@ -237,29 +251,60 @@ def prune_snapshot(spark: SparkSession, root: str, out: str | None = None) -> Da
     return _stored(spark, pruned, out, collection.PRUNED_COLUMNS)
 
 
+#: Outcome of each collected day: ``done``, or ``failed`` where no chart could be ranked.
+DAY_SCHEMA = "snapshot_date DATE, status STRING, games BIGINT, responses BIGINT"
+
+
+def collect_days(run: Collection, out: str) -> DataFrame:
+    """Store what the run's days yield, each day replaced whole, and return the outcome of each day.
+
+    ``out`` receives ``chart_rejects/``, ``ranked/``, ``enriched/`` and
+    ``pruned/``, one folder per snapshot date. Each table is computed from the
+    stored one before it. Afterwards ``run`` reads the stored tables.
+    """
+    def store(df: DataFrame, name: str, present=None) -> DataFrame:
+        path = os.path.join(out, name)
+        writers.replace_partitions(df, path, ["snapshot_date"], replaced=run.days, present=present)
+        return _stored(run.spark, df, path, df.columns).filter(on_days(run.days))
+
+    run.chain = checkpointed(run.chain)
+    store(run.chain.filter(F.col("state") == "no_ids").drop("ids"), "chart_rejects")
+    games = run.ranked.groupBy("snapshot_date").agg(F.count_distinct("entity_id").alias("games"))
+    ranked_days = {r["snapshot_date"]: r["games"] for r in games.collect()}  # one row per day
+    run.ranked = store(run.ranked, "ranked", ranked_days)
+    run.enriched = store(run.enriched, "enriched", ranked_days)
+    run.pruned = store(run.pruned, "pruned", ranked_days)
+    landed = {r["snapshot_date"]: r["count"] for r in run.responses.groupBy("snapshot_date").count().collect()}
+    days = [dt.date.fromisoformat(str(d)) for d in run.days]
+    return run.spark.createDataFrame(
+        [(d, "done" if d in ranked_days else "failed", ranked_days.get(d, 0), landed.get(d, 0)) for d in days], DAY_SCHEMA)
+
+
 def daily_collection(spark: SparkSession, root: str, day: str | None = None,
                      out: str | None = None, limit: int | None = None) -> DataFrame:
     """One day's collection: ranked, enriched and pruned rows stored under the day.
 
-    ``out`` receives ``ranked/``, ``enriched/``, ``pruned/`` and
-    ``chart_rejects/``, each partitioned by snapshot_date; rerunning a day
-    replaces only that day, also where it yields no rows now. ``day`` defaults to
-    the newest landed day; when none of its charts can be ranked, that is an
-    error. ``limit`` cuts each chart to its first games. Returns the pruned rows of the day.
+    ``day`` defaults to the newest landed day that has a chart. A newer day whose charts
+    are broken is stored as failed, with its broken pages under
+    ``chart_rejects/``. A requested day without a chart is stored likewise, and is an error.
+    ``out`` also receives ``days/``, the outcome of every day tried. ``limit`` cuts each chart to its
+    first games. Returns the pruned rows of the day.
     """
     out = out or scratch_folder(spark, "collection")
-    newest = None if day else Collection(spark, root).last_day()
-    run = Collection(spark, root, day=day or newest, chart_limit=limit)
-    if newest and run.ranked.isEmpty():
-        raise ValueError(f"no chart of {newest}, the newest landed day, can be ranked")
-    day = day or newest
-    writers.replace_partitions(run.chain.filter(F.col("state") == "no_ids").drop("ids"),
-                               os.path.join(out, "chart_rejects"), ["snapshot_date"], replaced=[day])
-    writers.replace_partitions(run.ranked, os.path.join(out, "ranked"), ["snapshot_date"], replaced=[day])
-    writers.replace_partitions(run.enriched, os.path.join(out, "enriched"), ["snapshot_date"], replaced=[day])
-    writers.replace_partitions(run.pruned, os.path.join(out, "pruned"), ["snapshot_date"], replaced=[day])
-    pruned = _stored(spark, run.pruned, os.path.join(out, "pruned"), collection.PRUNED_COLUMNS)
-    return pruned.filter(F.col("snapshot_date") == F.lit(day).cast("date"))
+    newest_first = [day] if day else landed_days(spark, root)[::-1]
+    for tried in newest_first:
+        run = Collection(spark, root, days=[tried], chart_limit=limit)
+        outcome = collect_days(run, out)
+        writers.replace_partitions(outcome, os.path.join(out, "days"), ["snapshot_date"])
+        if outcome.filter("status = 'done'").count():
+            return run.pruned.select(*collection.PRUNED_COLUMNS)
+    raise ValueError(f"no chart of {day or 'any landed day'} can be ranked")
+
+
+def landed_days(spark: SparkSession, root: str) -> list[dt.date]:
+    """The days with landed responses, in order."""
+    days = read_table(spark, root, "responses").select("snapshot_date").distinct().collect()
+    return sorted(r[0] for r in days)
 
 
 def attribute_cache_refresh(spark: SparkSession, root: str, day: str | None = None,
@@ -288,3 +333,16 @@ def attribute_cache_refresh(spark: SparkSession, root: str, day: str | None = No
                         os.path.join(version, "offer_cache.parquet"))
     writers.write_table(merged, os.path.join(version, "merged"))
     return spark.read.parquet(os.path.join(version, "merged")).select(*caches.LOOKUP_COLUMNS, "is_new")
+
+
+def upsert_attributes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The caches after every landed fetch, as one row per game.
+
+    A day's fetches replace older values whole, so only each game's last day
+    with a fetch matters. Each run writes a new version under ``out`` and leaves earlier ones as they are.
+    """
+    run = Collection(spark, root)
+    merged = caches.attribute_table(caches.merge_fetches(run.caches, run.last_fetches))
+    path = os.path.join(out or scratch_folder(spark, "attributes"), f"version={uuid.uuid4().hex[:12]}")
+    writers.write_table(merged, path)
+    return _stored(spark, merged, path, merged.columns)

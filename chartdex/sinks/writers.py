@@ -53,15 +53,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", replaced=()) -> str:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", replaced=(), present=None) -> str:
     """Overwrite the partitions present in ``df``, and those of ``replaced``.
 
     ``replaced`` lists the values of a single partition column that the run is
-    responsible for: one without new rows is overwritten by no rows.
+    responsible for: one without new rows is overwritten by no rows. ``present``
+    names the values that ``df`` has, where the caller knows them.
     """
     if replaced:
         (column,) = partition_by
-        present = {str(r[0]) for r in df.select(column).distinct().collect()}  # one row per partition
+        if present is None:
+            present = [r[0] for r in df.select(column).distinct().collect()]  # one row per partition
+        present = {str(v) for v in present}
         nothing = df.drop(column).limit(0)
         for value in sorted({str(v) for v in replaced} - present):
             _writer(nothing, fmt, "overwrite", None).format(fmt).save(os.path.join(path, f"{column}={value}"))

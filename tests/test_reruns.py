@@ -39,16 +39,23 @@ def test_the_report_lists_every_entrant_and_exit(spark):
     assert index_entrants(members).count() == 25
 
 
-def test_a_broken_newest_chart_is_an_error(spark, small, out_dir):
+def test_a_broken_newest_chart_is_reported_and_the_day_before_collected(spark, small, out_dir):
     rows = spark.read.parquet(os.path.join(small, "responses.parquet"))
-    last = rows.agg(F.max("snapshot_date")).first()[0]
-    broken = rows.where((F.col("snapshot_date") < last) | (F.col("kind") != "chart"))
+    before, last = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect())[-2:]
+    # Made-up fault: the newest day's first chart pages hold no games.
+    empty = F.when((F.col("snapshot_date") == last) & (F.col("kind") == "chart"), F.regexp_replace("body", "(?i)universe_?id", "other")).otherwise(F.col("body"))
     root = os.path.join(out_dir, "tables")
-    broken.write.parquet(os.path.join(root, "responses.parquet"))
+    rows.withColumn("body", empty).write.parquet(os.path.join(root, "responses.parquet"))
     for name in ("favorite_cache", "offer_cache"):
         spark.read.parquet(os.path.join(small, f"{name}.parquet")).write.parquet(os.path.join(root, f"{name}.parquet"))
-    with pytest.raises(ValueError, match="newest landed day"):
-        collection.daily_collection(spark, root)
+    out = os.path.join(out_dir, "out")
+    found = collection.daily_collection(spark, root, out=out)
+    assert {r["snapshot_date"] for r in found.select("snapshot_date").distinct().collect()} == {before}
+    days = {r["snapshot_date"]: r["status"] for r in spark.read.parquet(os.path.join(out, "days")).collect()}
+    assert days == {last: "failed", before: "done"}
+    assert {r["snapshot_date"] for r in spark.read.parquet(os.path.join(out, "chart_rejects")).collect()} >= {last}
+    with pytest.raises(ValueError, match=str(last)):
+        collection.daily_collection(spark, root, day=str(last))
 
 
 def test_a_table_of_part_files_streams_like_a_single_file(spark, small, out_dir):
