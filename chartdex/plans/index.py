@@ -170,6 +170,8 @@ class IndexRun:
                  index_params: IndexParams = IndexParams(),
                  calendar: DataFrame | None = None,
                  priced: DataFrame | None = None,
+                 features: DataFrame | None = None,
+                 membership: DataFrame | None = None,
                  materialize: bool = True):
         self.spark = spark
         self.root = root
@@ -180,6 +182,11 @@ class IndexRun:
         self._calendar = calendar
         self._priced = priced
         self.materialize = materialize
+        # Stored results stand in for the ones that the run would compute.
+        if features is not None:
+            self.features = features
+        if membership is not None:
+            self.membership = membership
 
     def _cut(self, df: DataFrame) -> DataFrame:
         """Write a reused intermediate to the checkpoint folder and read it back.
@@ -448,6 +455,11 @@ def weekly_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.weekly_report(run.membership, _constituents(run))
 
 
+def membership_store(spark: SparkSession, store: str) -> DataFrame:
+    """The stored membership history; empty before the first run."""
+    return read_if_exists(spark, store, MEMBERSHIP_SCHEMA).select(*rebalance.MEMBERSHIP_COLUMNS)
+
+
 def update_membership_history(run: IndexRun, store: str) -> DataFrame:
     """Write the calendar's memberships into the history at ``store``.
 
@@ -456,7 +468,7 @@ def update_membership_history(run: IndexRun, store: str) -> DataFrame:
     """
     dates = [r[0] for r in run.calendar.select("rebalance_date").distinct().collect()]
     writers.replace_partitions(run.membership, store, ["rebalance_date"], replaced=dates)
-    return read_if_exists(run.spark, store, MEMBERSHIP_SCHEMA).select(*rebalance.MEMBERSHIP_COLUMNS)
+    return membership_store(run.spark, store)
 
 
 def membership_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

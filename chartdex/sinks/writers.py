@@ -86,6 +86,17 @@ def write_multi_format(df: DataFrame, base_path: str, formats, partition_by=None
         cached.unpersist()
 
 
+def replace_in_formats(df: DataFrame, base_path: str, formats, column: str, replaced) -> dict[str, str]:
+    """Replace the folders of ``replaced`` values in each format's copy of a table; other folders stay."""
+    cached = df.persist()
+    try:
+        present = [r[0] for r in cached.select(column).distinct().collect()]  # one row per folder
+        return {f: replace_partitions(cached, os.path.join(base_path, f), [column], f, replaced, present)
+                for f in normalize_formats(formats)}
+    finally:
+        cached.unpersist()
+
+
 def read_back(spark, path: str, fmt: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:
