@@ -6,10 +6,12 @@ import os
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartdex.operators import rolling
+from chartdex.plans import streams
 from chartdex.plans.index import IndexRun
 from chartdex.sources import run_files
 from chartdex.sources.tables import read_table
@@ -94,3 +96,24 @@ def test_response_stream_split_and_restart_equals_batch(spark, small, out_dir):
                            | F.try_parse_json("body").isNull())
     assert quarantine.count() == bad.count()
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_restarts_with_files_outstanding_lose_and_repeat_nothing(spark, request, folder, out_dir):
+    root = request.getfixturevalue(folder)
+    found = streams.stream_dedupe_check(spark, root, out_dir).collect()
+    assert found and all(r["ok"] for r in found)
+    batches = [f for f in os.listdir(os.path.join(out_dir, "_checkpoints", "snapshots", "commits")) if f.isdigit()]
+    assert len(batches) >= 3
+
+
+def test_the_check_counts_lost_repeated_and_foreign_rows(spark, small):
+    files = spark.read.parquet(os.path.join(small, "run_files.parquet"))
+    stored = snapshot_stream.snapshot_rows(files)
+    first = stored.agg({"snapshot_date": "min"}).first()[0]
+    on_day = stored.where(stored.snapshot_date == first)
+    lost = on_day.where("entity_id is not null").agg({"entity_id": "min"}).first()[0]
+    changed = on_day.where(f"entity_id is null or entity_id <> {lost}").union(on_day.limit(1).selectExpr(
+        "path", "snapshot_date", "-5L", "avg_ccu", "monetization_count", "edr_raw"))
+    row = streams.compare_with_files(changed, files).where(f"snapshot_date = '{first}'").first()
+    assert (row["missing_games"], row["extra_games"], row["ok"]) == (1, 1, False)
