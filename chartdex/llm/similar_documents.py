@@ -9,8 +9,9 @@ parts the two comes from the estimated cost of both ways.
 
 Only connections matter, so a list is not expanded into pairs: each member is
 compared with the list's hub, the member with the fewest rarer shingles.
-Members that stay outside the hub's component are then compared with the
-list's other members. Every comparison counts shared shingles exactly.
+Members outside the list's largest component are then compared with the list's
+other members. Near copies stand together in many lists, so a pair counts only
+in the first of these. Every comparison counts shared shingles exactly.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartdex.llm.components import connected_components
@@ -36,6 +37,8 @@ COMMON_SHINGLES = 200_000
 LIST_PARTS = 16
 #: Sets up to this size may be light.
 LIGHT_LIMIT = 40
+#: A pair is skipped in a list when the two share one of so many lists before it.
+LISTS_BACK = 6
 
 
 @dataclass(frozen=True)
@@ -208,13 +211,35 @@ def _linked(pairs: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
     return both.select("a", "b", "text_a", "text_b").mapInArrow(build, "a long, b long").distinct()
 
 
+def _open_pairs(lists: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
+    """Pairs of different components that meet in a list and may link.
+
+    A set's lists have an order, by place and key. The first list that two sets
+    share brings them together; a later one is skipped when both have the same
+    list shortly before it, so nothing is lost.
+    """
+    placed = lists.select("key", "node", "size", "place").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    own = Window.partitionBy("node").orderBy("place", "key").rowsBetween(-LISTS_BACK, -1)
+    open_lists = staged(placed.join(mixed.select("key"), "key").withColumn("before", F.collect_list("key").over(own)), "open-lists")
+    largest = open_lists.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
+        F.max(F.struct("n", "root"))["root"].alias("main"))
+    outside = open_lists.join(largest, "key").where("root <> main").select("key", *[F.col(c).alias(n) for c, n in (
+        ("node", "a"), ("size", "n"), ("place", "p"), ("root", "r"), ("before", "met"))])
+    first = (F.col("r") != F.col("root")) & F.expr(_may_link(rule, "n", "p", "size", "place")) & ~F.arrays_overlap("met", "before")
+    return outside.join(open_lists, "key").where(first).select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+
+
 def similar_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest key reachable by links.
 
     Texts without words have no shingles and link with nothing. Equal sets are
     one node from the start, so any number of copies costs one comparison at most.
-    Keys are whole numbers and name one text each.
+    Keys are whole numbers and name one text each. ``percent`` is at least 67, from where
+    sets of one or two shingles link only with equal ones.
     """
+    if not 67 <= percent <= 100:
+        raise ValueError(f"percent must lie between 67 and 100, not {percent}")
     ship_package(docs.sparkSession)
     rule = Rule(percent)
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -236,18 +261,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id", text
     links = staged(_linked(pairs, docs, rule), "links")
     groups = connected_components(links)
 
-    # Lists that still hold several components: compare their outsiders with the members of other components.
-    placed = lists.select("key", "node", "size", "place").join(groups, "node", "left").withColumn(
-        "root", F.coalesce("root", "node"))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_lists = staged(placed.join(mixed, "key"), "open-lists")
-    outside = open_lists.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
-        F.max(F.struct("n", "root"))["root"].alias("main"))
-    left = open_lists.join(outside, "key").where("root <> main").select(
-        "key", F.col("node").alias("a"), F.col("size").alias("n"), F.col("place").alias("p"), F.col("root").alias("r"))
-    more = left.join(open_lists, "key").where("r <> root").where(_may_link(rule, "n", "p", "size", "place")).select(
-        F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    more = staged(more.join(pairs, ["a", "b"], "left_anti"), "open-pairs")
+    more = staged(_open_pairs(lists, groups, rule).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
     if not more.isEmpty():
         groups = connected_components(links.union(_linked(more, docs, rule)))
 
