@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from chartdex.session import checkpoint_root
 
+#: A value is common when at least one in so many rows of its group has it.
+COMMON_SHARE = 1000
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -79,7 +82,8 @@ def percent_rank_table(df: DataFrame, group_cols: Sequence[str], value: str, tie
     ``tiebreak`` is a unique key that makes the sort total. Per distinct value,
     the first position and the number of equal rows are combined map-side, so a
     value shared by a third of the rows costs one row after the partial
-    aggregate. Join the result back on (group, value) with ``join_back``.
+    aggregate. ``<out>_common`` marks values that at least one in ``COMMON_SHARE`` of the
+    group's rows have. Join the result back with ``join_percentiles``.
     """
     if not group_cols:
         raise ValueError("percent_rank_table needs at least one group column")
@@ -89,7 +93,22 @@ def percent_rank_table(df: DataFrame, group_cols: Sequence[str], value: str, tie
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_eq"))
     sizes = per_value.groupBy(*group_cols).agg(F.sum("_eq").alias("_size"))
     pct = (2.0 * F.col("_first") - 1.0 + F.col("_eq")) / (2.0 * F.col("_size"))
-    return per_value.join(sizes, list(group_cols)).select(*group_cols, value, pct.alias(out))
+    common = F.col("_eq") * COMMON_SHARE >= F.col("_size")
+    return per_value.join(sizes, list(group_cols)).select(*group_cols, value, pct.alias(out), common.alias(f"{out}_common"))
+
+
+def join_percentiles(df: DataFrame, table: DataFrame, keys: Sequence[str], out: str, spread: str) -> DataFrame:
+    """Give each row the percentile of its value; ``keys`` are the group columns and the value.
+
+    Common values, at most ``COMMON_SHARE`` per group, are broadcast. Their rows then get
+    a hash of the ``spread`` column as a further key, so that no task of the other join gathers them.
+    """
+    few = table.where(F.col(f"{out}_common")).select(*keys, F.col(out).alias("_few"))
+    rest = table.where(~F.col(f"{out}_common")).select(*keys, F.lit(0).alias("_turn"), out)
+    df = _join_back(df, F.broadcast(few), keys, "left")
+    turn = F.when(F.col("_few").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(spread), F.lit(1 << 20)).cast("int"))
+    df = _join_back(df.withColumn("_turn", turn), rest, [*keys, "_turn"], "left")
+    return df.withColumn(out, F.coalesce("_few", out)).drop("_few", "_turn")
 
 
 def join_back(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

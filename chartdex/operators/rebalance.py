@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartdex.functions.ranking import join_back, ordered_position, percent_rank_table
+from chartdex.functions.ranking import join_percentiles, ordered_position, percent_rank_table
 from chartdex.params import RebalanceParams
-from chartdex.session import checkpoint_root
+from chartdex.session import checkpoint_root, checkpointed
 
 def by_game() -> Window:
     """Per game, in snapshot order."""
@@ -63,11 +63,11 @@ def score_universe(rows: DataFrame, params: RebalanceParams = RebalanceParams())
     stacked = df.select("rebalance_date", "entity_id", F.inline(F.array(*[
         F.struct(F.lit(k).alias("_metric"), F.col(value).alias("_value"))
         for k, (value, _) in enumerate(metrics)])))
-    table = percent_rank_table(stacked, ["rebalance_date", "_metric"], "_value", "entity_id", "_p")
+    table = checkpointed(percent_rank_table(stacked, ["rebalance_date", "_metric"], "_value", "entity_id", "_p"))
     for k, (value, out) in enumerate(metrics):
         one = table.where(F.col("_metric") == k).select(
-            "rebalance_date", F.col("_value").alias(value), F.col("_p").alias(out))
-        df = join_back(df, one, ["rebalance_date", value])
+            "rebalance_date", F.col("_value").alias(value), F.col("_p").alias(out), F.col("_p_common").alias(f"{out}_common"))
+        df = join_percentiles(df, one, ["rebalance_date", value], out, "entity_id")
     score = (F.lit(params.w_level) * F.col("_p_level") + F.lit(params.w_momentum) * F.col("_p_mom")
              + F.lit(params.w_risk) * F.col("_p_vol"))
     df = df.withColumn("score", score).withColumn("_score12", F.round("score", 12))

@@ -38,8 +38,7 @@ def feature_stream(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Advance per-game rolling features from streamed snapshot rows."""
     out = out or scratch_folder(spark, "feature-stream")
     features.start_feature_stream(spark, _landing(root, "game_days"), out).awaitTermination()
-    features.publish_features(spark, out)
-    return features.current_features(spark, out)
+    return features.publish_features(spark, out)
 
 
 def response_ingest_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

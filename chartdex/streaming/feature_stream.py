@@ -28,7 +28,8 @@ from chartdex.operators.revenue import with_estimated_revenue
 from chartdex.operators.rolling import FEATURE_COLUMNS
 from chartdex.params import RollingParams
 from chartdex.session import ship_package
-from chartdex.sources.tables import SCHEMAS
+from chartdex.sinks import writers
+from chartdex.sources.tables import SCHEMAS, read_if_exists
 
 STATE_SCHEMA = ("dates ARRAY<DATE>, landed ARRAY<TIMESTAMP>, edr ARRAY<DOUBLE>, ccu ARRAY<DOUBLE>")
 OUTPUT_SCHEMA = (
@@ -162,17 +163,33 @@ def start_feature_stream(spark: SparkSession, landing: str, out: str, glob: str
     return writer.start()
 
 
-def current_features(spark: SparkSession, out: str) -> DataFrame:
-    """The feature table: per (game, day) the row of the latest batch."""
-    log = spark.read.parquet(os.path.join(out, "log"))
+def _latest(log: DataFrame) -> DataFrame:
+    """Per game and day the features of the latest batch."""
     cols = [c for c in FEATURE_COLUMNS if c not in ("entity_id", "snapshot_date")]
     latest = log.groupBy("entity_id", "snapshot_date").agg(
         F.max_by(F.struct(*cols), "batch_id").alias("_f"))
     return latest.select("entity_id", "snapshot_date", *[F.col("_f." + c).alias(c) for c in cols])
 
 
-def publish_features(spark: SparkSession, out: str) -> str:
-    """Write the compacted feature table partitioned by snapshot_date."""
-    path = os.path.join(out, "features")
-    current_features(spark, out).write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
-    return path
+def current_features(spark: SparkSession, out: str) -> DataFrame:
+    """The feature table as the whole log gives it."""
+    return _latest(spark.read.parquet(os.path.join(out, "log")))
+
+
+def publish_features(spark: SparkSession, out: str) -> DataFrame:
+    """Bring the feature table, one folder per snapshot date, up to date with the log and read it.
+
+    Only the dates in batches since the last publication are read and written.
+    Each is built from the log alone, so a publication that stopped half-way is made good by the next.
+    """
+    log = spark.read.parquet(os.path.join(out, "log"))
+    marker, path = os.path.join(out, "published"), os.path.join(out, "features")
+    last = read_if_exists(spark, marker, "batch_id BIGINT").agg(F.max("batch_id")).first()[0]
+    fresh = log.where(F.col("batch_id") > F.lit(-1 if last is None else last))
+    touched = fresh.groupBy("snapshot_date").agg(F.max("batch_id").alias("batch_id")).collect()  # one row per date
+    features = _latest(log.where(F.col("snapshot_date").isin([r["snapshot_date"] for r in touched])))
+    if touched:
+        writers.replace_partitions(features.hint("rebalance", F.col("snapshot_date")), path, ["snapshot_date"])
+        newest = max(r["batch_id"] for r in touched)
+        spark.createDataFrame([(newest,)], "batch_id BIGINT").coalesce(1).write.mode("append").parquet(marker)
+    return spark.read.schema(features.schema).parquet(path).select(*features.columns)

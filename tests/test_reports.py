@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from chartdex.functions.ranking import percent_rank_table
+from chartdex.functions.ranking import join_percentiles, percent_rank_table
 from chartdex.operators import levels, rebalance, reports
 from chartdex.params import RebalanceParams
 
@@ -33,6 +33,16 @@ def test_equal_values_share_their_average_percentile(spark):
     assert found == {("a", 10): 0.25, ("a", 20): 0.625, ("a", 30): 1.0, ("b", 5): 1.0}
 
 
+def test_rows_of_common_and_rare_values_get_their_percentile(spark):
+    values = [(i, None if i < 5 else 0.0 if i < 1500 else float(i)) for i in range(3000)]
+    rows = spark.createDataFrame([("a", i, v) for i, v in values], "g STRING, id INT, v DOUBLE")
+    table = percent_rank_table(rows, ["g"], "v", "id", "p").persist()
+    assert {r["v"] for r in table.where("p_common").collect()} == {None, 0.0}
+    found = {r["id"]: r["p"] for r in join_percentiles(rows, table, ["g", "v"], "p", "id").collect()}
+    want = pd.Series({i: -1.0 if v is None else v for i, v in values}).rank(pct=True)
+    assert found == pytest.approx(want.to_dict())
+
+
 def test_score_and_rank_match_pandas(spark):
     params = RebalanceParams(w_level=0.5, w_momentum=0.3, w_risk=-0.2)
     values = [(1, 9.0, None, 1.0, 0.0), (2, 1.0, 5.0, None, 0.3), (3, 1.0, 5.0, 0.0, 0.3), (4, 1.0, 7.0, 2.0, None), (5, 0.0, 0.5, 1.0, 0.1)]

@@ -41,7 +41,7 @@ def test_feature_stream_out_of_order_equals_batch(spark, small, out_dir):
     # Stop, more files land, restart on the same checkpoint.
     land(landing, rest)
     feature_stream.start_feature_stream(spark, landing, out, files_per_batch=1).awaitTermination()
-    got = feature_stream.current_features(spark, out).toPandas()
+    got = feature_stream.publish_features(spark, out).toPandas()
     expected = IndexRun(spark, small, materialize=False).features.toPandas()
     key = ["entity_id", "snapshot_date"]
     got, expected = got.sort_values(key).reset_index(drop=True), expected.sort_values(key).reset_index(drop=True)
@@ -51,6 +51,31 @@ def test_feature_stream_out_of_order_equals_batch(spark, small, out_dir):
         assert np.allclose(got[c].astype(float), expected[c].astype(float), rtol=1e-9, atol=1e-9), c
 
 
+def test_a_publication_writes_only_the_dates_of_new_batches(spark, out_dir):
+    def batch(number, day, *games):
+        rows = [(g, day, *[float(number)] * 9) for g in games]
+        names = ", ".join(f"{c} double" for c in rolling.FEATURE_COLUMNS[2:])
+        df = spark.createDataFrame(rows, f"entity_id long, day string, {names}").withColumn("snapshot_date", F.col("day").cast("date"))
+        df.drop("day").write.partitionBy("snapshot_date").parquet(os.path.join(out_dir, "log", f"batch_id={number}"))
+
+    def files():
+        root = os.path.join(out_dir, "features")
+        return {d: set(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if "=" in d}
+
+    batch(0, "2026-01-01", 1, 2)
+    batch(1, "2026-01-02", 1)
+    feature_stream.publish_features(spark, out_dir)
+    before = files()
+    batch(2, "2026-01-02", 2)
+    rows = feature_stream.publish_features(spark, out_dir).orderBy("snapshot_date", "entity_id").collect()
+    assert [(r["snapshot_date"].day, r["entity_id"], r["edr_raw"]) for r in rows] == [(1, 1, 0.0), (1, 2, 0.0), (2, 1, 1.0), (2, 2, 2.0)]
+    after = files()
+    assert before["snapshot_date=2026-01-01"] == after["snapshot_date=2026-01-01"]
+    assert before["snapshot_date=2026-01-02"] != after["snapshot_date=2026-01-02"]
+    feature_stream.publish_features(spark, out_dir)
+    assert files() == after
+
+
 def test_snapshot_ingest_resumes_exactly_once(spark, small, out_dir):
     files = read_table(spark, small, "run_files")
     landing, out = os.path.join(out_dir, "landing"), os.path.join(out_dir, "out")
