@@ -23,7 +23,8 @@ SPAN_TYPE = "array<struct<start:int,rank:int,kind:string,end:int,score:double>>"
 @dataclass(frozen=True)
 class Kind:
     """``needs`` is a cheap test that holds for every text with a match. Possessive runs keep matching
-    linear in the text; ``\\G`` lets a match begin right after the previous one, inside a run."""
+    linear in the text; ``\\G`` lets a match begin right after the previous one, inside a run. A run of
+    digits too short for a card number is passed over whole."""
 
     name: str
     pattern: str
@@ -36,7 +37,7 @@ KINDS = (
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          "@", 0.9, r"mail|contact|write|kontakt|correo"),
     Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}", ".", 0.6, r"\bip\b|address|host|server|login"),
-    Kind("card", r"[0-9]++(?:[ -][0-9]++)*+", "", 0.8, r"card|visa|master|credit|karte|carte|tarjeta"),
+    Kind("card", r"(?<![0-9])(?<![0-9][ -])(?=(?:[0-9][ -]?){13}[0-9])[0-9]++(?:[ -][0-9]++)*+", "", 0.8, r"card|visa|master|credit|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", 0.7, r"phone|call|tel|mobile|fax"),
     Kind("iban", r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11})", "", 0.9,
          r"iban|account|bank|konto|cuenta"),
