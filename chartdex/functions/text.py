@@ -14,28 +14,16 @@ from pyspark.sql import functions as F
 # are ASCII letters, digits and underscore (an accented letter is a boundary).
 RELEASE_NOISE = r"(?<![a-z0-9_])(upd[0-9]*|update[0-9]*|v[0-9]+(\.[0-9]+)*|beta|alpha|test(ing)?)(?![a-z0-9_])"
 
-# Stop words dropped from titles: English filler, generic game words,
-# release noise, engagement bait and common title spam.
+# Words that name no theme: filler, words for any game, release notes and calls to players.
 STOPWORDS = (
-    "the", "a", "an", "and", "or", "of", "to", "for", "in", "on", "with", "by", "from",
-    "is", "are", "be", "this", "that", "it", "as",
-    "game", "games", "experience", "roblox", "official",
-    "play", "playing", "fun", "best", "ultimate", "world",
-    "upd", "update", "updated", "updates",
-    "beta", "alpha", "test", "testing",
-    "new", "old", "v", "ver", "version", "release", "patch", "hotfix",
-    "fix", "fixed", "fixes", "event",
-    "join", "like", "favorite", "favorites", "group", "follow",
-    "free", "reward", "rewards", "codes", "code",
-    "open", "openworld", "official",
-)
+    "the and for with from are this that game games experience roblox official play playing fun best ultimate world "
+    "upd update updated updates beta alpha test testing new old ver version release patch hotfix fix fixed fixes event "
+    "join like favorite favorites group follow free reward rewards codes code open openworld"
+).split()
 
 # Token synonyms applied before filtering.
 SYNONYMS = {"sim": "simulator", "sims": "simulator", "tycoons": "tycoon", "upd": "update"}
 
-# Short tokens kept despite the three-character minimum.
-ALLOW_SHORT = ("rng", "fps", "obby")
-
 
 def normalize_title(name: Column, min_len: int = 3) -> Column:
     """Keyword tokens of a title, order and repeats kept; null or blank gives []."""
@@ -44,11 +32,8 @@ def normalize_title(name: Column, min_len: int = 3) -> Column:
     words = F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
     synonyms = F.create_map(*[F.lit(x) for kv in SYNONYMS.items() for x in kv])
     mapped = F.transform(words, lambda w: F.coalesce(F.try_element_at(synonyms, w), w))
-    stop = F.array(*[F.lit(w) for w in sorted(set(STOPWORDS))])
-    allow = F.array(*[F.lit(w) for w in ALLOW_SHORT])
-    kept = F.filter(mapped, lambda w: (F.length(w) > 0)
-                    & ((F.length(w) >= min_len) | F.array_contains(allow, w))
-                    & ~F.array_contains(stop, w))
+    stop = F.array(*[F.lit(w) for w in STOPWORDS])
+    kept = F.filter(mapped, lambda w: (F.length(w) >= min_len) & ~F.array_contains(stop, w))
     empty = F.array().cast("array<string>")
     return F.when(name.isNull(), empty).otherwise(kept)
 

@@ -18,7 +18,7 @@ from chartdex.sources.tables import read_table
 # Java's white space set, spelled out (RE2's \s leaves out the vertical tab).
 _SPACE = r"[ \t\n\v\f\r]"
 _SYNONYM_CASE = " ".join(f"when '{k}' then '{v}'" for k, v in text.SYNONYMS.items())
-_STOP_LIST = ", ".join(f"'{w}'" for w in sorted(set(text.STOPWORDS)))
+_STOP_LIST = ", ".join(f"'{w}'" for w in text.STOPWORDS)
 
 # Keyword tokens of the column ``name``: release noise blanked as whole ASCII
 # words, other characters to spaces, synonyms mapped, short and stop words dropped.
