@@ -5,12 +5,15 @@ with weight ``w`` is released at slot ``floor((j - 1) / w)`` and due by slot
 ``ceil(j / w)``; every slot goes to the released block that is due first. At any
 slot each source is then less than one block away from its target share. With
 whole-number weights the schedule repeats, so one period is worked out once
-and every block finds its slot by arithmetic.
+and every block finds its slot by arithmetic. Other weights are taken to the
+nearest 100,000th of the whole, which adds at most half a block of deviation in
+100,000 slots.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +23,7 @@ from chartdex.llm.corpus import checkpointed
 #: Characters in a block, rows in a numbering bucket, and parts that the weights are rounded to.
 BLOCK_CHARS = 100_000
 BUCKET_ROWS = 2_000
-WEIGHT_PARTS = 1_000
+WEIGHT_PARTS = 100_000
 
 
 def fair_slots(parts: dict[str, int]) -> list[tuple[str, int, int]]:
@@ -42,9 +45,11 @@ def fair_slots(parts: dict[str, int]) -> list[tuple[str, int, int]]:
 
 
 def weight_parts(weights: dict[str, float]) -> dict[str, int]:
-    """Weights as whole numbers, at least one each."""
-    total = sum(weights.values())
-    return {s: max(1, round(WEIGHT_PARTS * w / total)) for s, w in weights.items()}
+    """Weights as whole numbers without a common divisor, at least one each; many sources get a finer division."""
+    total, whole = sum(weights.values()), max(WEIGHT_PARTS, 100 * len(weights))
+    parts = {s: max(1, round(whole * w / total)) for s, w in weights.items()}
+    common = math.gcd(*parts.values())
+    return {s: a // common for s, a in parts.items()}
 
 
 def mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 0.5,
