@@ -6,8 +6,10 @@ import html
 import os
 import random
 import re
+import time
 
-from chartdex.llm.pages import GROUP_PAGES, main_texts, shared_lines
+from chartdex.llm import pages as page_texts
+from chartdex.llm.pages import GROUP_PAGES, main_texts, page_lines, shared_lines
 
 PAGE = ("<html><head><title>t</title><script>var x='<p>no</p>';</script></head><body><header>Site</header><nav><a>Home</a></nav>"
         "<div class='ad'>buy</div><article><h1>A &amp; B</h1><p><b>One<br>two  three<p>Quoted&nbsp;line</p>"
@@ -41,7 +43,27 @@ def test_neighbours_are_compared_across_groups(spark):
     assert [r["text"] for r in found] == [f"Story {i}\n\nBody {i}" for i in range(n)]
 
 
-def test_common_subsequence_is_longest():
+def test_attributes_and_subject_names_keep_their_text():
+    page = ("<article><div class='entry-header'><h1>Title</h1></div><p title=don't>First</p><p data-x='a > b' title=\"it's\">Second</p>"
+            "<section class='social-history'><p>Third</p></section><section id=market-share><p>Fourth</p></section>"
+            "<div class='share-buttons'>Tweet</div><div title='class=ad'>Fifth</div><ol id=user-comments><li>nice</ol></article>")
+    assert [x.text for x in page_lines(page)] == ["Title", "First", "Second", "Third", "Fourth", "Fifth"]
+    assert [x.text for x in page_lines("<p>One</p> 1 < 2 <p class=\"open>Two</p><p>Three")] == ["One", "1 < 2", "Two", "Three"]
+
+
+def test_doubtful_parts_lose_only_shared_lines(spark):
+    pages = [f"<article><p>Quoted</p><div class='share-plan'><p>Follow us</p><p>Plan {i}</p></div></article>" for i in range(2)]
+    assert texts(spark, pages) == ["Quoted\n\nPlan 0", "Quoted\n\nPlan 1"]
+
+
+def test_broken_markup_takes_time_in_proportion():
+    start = time.monotonic()
+    for piece in ("<p ", "<a b='", "</i", "<div><zz></b></zz>", "<x y=\"<", "<!", "<p title=don't ", "&lt<", "<script "):
+        page_lines(piece * 50_000)
+    assert time.monotonic() - start < 30
+
+
+def test_common_subsequence_is_longest(monkeypatch):
     def longest(a, b):
         row = [0] * (len(b) + 1)
         for x in a:
@@ -55,7 +77,8 @@ def test_common_subsequence_is_longest():
             yield left
 
     rng = random.Random(3)
-    for _ in range(200):
+    for turn in range(400):
+        monkeypatch.setattr(page_texts, "TABLE_CELLS", 4 if turn % 2 else 1_000_000)
         a, b = ([rng.choice("abcde") for _ in range(rng.randrange(12))] for _ in range(2))
         i, j = shared_lines(a, b)
         assert len(i) == len(j) == longest(a, b) and [a[k] for k in sorted(i)] == [b[k] for k in sorted(j)]
