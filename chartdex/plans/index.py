@@ -18,6 +18,7 @@ from chartdex.operators import levels, rebalance, reports, revenue, rolling, sna
 from chartdex.params import IndexParams, RebalanceParams, RevenueParams, RollingParams
 from chartdex.session import checkpoint_root, scratch_folder
 from chartdex.sinks import writers
+from chartdex.sources import run_files
 from chartdex.sources.tables import read_if_exists, read_table
 
 MEMBERSHIP_SCHEMA = "entity_id BIGINT, rank INT, in_index BOOLEAN, weight DOUBLE, rebalance_date DATE"
@@ -477,6 +478,20 @@ def membership_history(spark: SparkSession, root: str, store: str | None = None)
     return update_membership_history(IndexRun(spark, root), store)
 
 
+def store_run(run: IndexRun, out: str) -> DataFrame:
+    """Store everything that a run over priced snapshots yields under ``out`` and return the level series.
+
+    Features, constituents and reports have one folder per date. Constituents
+    and the level series are published as CSV, JSON Lines and Parquet.
+    """
+    writers.write_table(run.features, os.path.join(out, "features"), partition_by=["snapshot_date"])
+    update_membership_history(run, os.path.join(out, "membership"))
+    constituents = _published(_constituents(run), os.path.join(out, "constituents"), ["rebalance_date"])
+    report = reports.weekly_report(run.membership, constituents)
+    writers.write_table(report, os.path.join(out, "reports"), partition_by=["rebalance_date"])
+    return _published(run.levels(), os.path.join(out, "index_level"))
+
+
 def index_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The daily index run: snapshots and features stored per date, membership
     history updated, constituents, level series and report tables exported.
@@ -487,12 +502,19 @@ def index_run(spark: SparkSession, root: str, out: str | None = None) -> DataFra
     """
     out = out or scratch_folder(spark, "index-run")
     priced = IndexRun(spark, root).revenue.drop("game_passes", "dev_products")
-    run = IndexRun(spark, root, priced=_stored_by_day(priced, os.path.join(out, "snapshots")))
-    writers.write_table(run.features, os.path.join(out, "features"), partition_by=["snapshot_date"])
-    update_membership_history(run, os.path.join(out, "membership"))
-    constituents = _constituents(run)
-    writers.write_table(constituents, os.path.join(out, "constituents"), partition_by=["rebalance_date"])
-    writers.write_table(reports.weekly_report(run.membership, constituents), os.path.join(out, "reports"))
-    level = run.levels()
-    writers.write_table(level, os.path.join(out, "index_level"))
-    return spark.read.parquet(os.path.join(out, "index_level"))
+    return store_run(IndexRun(spark, root, priced=_stored_by_day(priced, os.path.join(out, "snapshots"))), out)
+
+
+def run_files_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The index run over the raw run files instead of the landed panel.
+
+    Each game's last record of a day is its snapshot, so the order in which
+    files landed does not matter. Undated and invalid files go to ``rejects``
+    under ``out`` and do not stop the run; a run without any member is an error.
+    """
+    out = out or scratch_folder(spark, "run-files-index")
+    files = read_table(spark, root, "run_files")
+    writers.write_table(run_files.run_file_rejects(files), os.path.join(out, "rejects"))
+    records = run_files.last_records(run_files.record_revenue_inputs(run_files.run_records(files)))
+    priced = _stored_by_day(revenue.revenue_from_inputs(records).drop("prices"), os.path.join(out, "snapshots"))
+    return store_run(IndexRun(spark, root, priced=priced), out)
