@@ -20,6 +20,13 @@ from chartdex.llm.sparse_fit import fit_lasso, probabilities
 
 #: Notices as they are commonly written into files and pages, by family.
 NOTICES = {
+    "agpl": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "Licensed under the AGPL, version 3.",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
+    ),
     "apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
@@ -47,6 +54,11 @@ NOTICES = {
         "Licensed under CC BY-SA 4.0.",
         "Content is released under the Creative Commons BY-SA 3.0 license.",
     ),
+    "epl": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "Licensed under the Eclipse Public License, version 1.0.",
+    ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
@@ -54,6 +66,19 @@ NOTICES = {
         "Licensed under the GPL, version 2 or later.",
         "You should have received a copy of the GNU General Public License along with this program.",
     ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+        "Released under the ISC License.",
+        "Licensed under the ISC license.",
+    ),
+    "lgpl": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+        "as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        "Licensed under the LGPL, version 2.1 or later.",
+        "You should have received a copy of the GNU Lesser General Public License along with this library.",
+    ),
     "mit": (
         "Released under the MIT License.",
         "Licensed under the MIT license.",
@@ -97,6 +122,8 @@ COMMON_SHARE = 0.01
 PENALTY = 0.0005
 CONFIRMED_SHARE = 0.6
 BREAK = r"[^\p{L}\p{N}]+"
+#: A wrapped line: it has 40 characters or more and ends within a sentence. The next one may begin with a comment sign.
+WRAP = r"(?<=[^\n]{39}[^\s.!?:])[ \t\r]*\n[ \t]*(?:[#*;%]+|//+|--+)?[ \t]*(?=[^\s])"
 
 
 def _tokens(text: str) -> list[str]:
@@ -167,6 +194,7 @@ def train_notices(docs: DataFrame, text: str = "text") -> NoticeModel:
 def licence_notices(docs: DataFrame, model: NoticeModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per paragraph that is a notice: its place, family, probability, and likeness to a notice of the family.
 
+    A paragraph is a line together with the lines that it was wrapped into, as notices in source files are.
     Texts without such a paragraph, null and empty ones included, give no rows.
     Keys name one text each; repeated rows count once.
     """
@@ -183,7 +211,7 @@ def licence_notices(docs: DataFrame, model: NoticeModel, key: str = "doc_id", te
     markers = F.array(*[F.lit(m) for m in model.markers]).cast("array<string>")
 
     near = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).where(F.arrays_overlap(tokens(F.col("text")), markers))
-    lines = near.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    lines = near.select("doc_id", F.posexplode(F.split(F.regexp_replace("text", WRAP, " "), "\n")).alias("paragraph", "line"))
     lines = lines.where(F.arrays_overlap(tokens(F.col("line")), markers)).withColumn("t", tokens(F.col("line")))
     pairs = F.transform(F.slice("t", F.lit(2), F.size("t")), lambda w, i: F.concat_ws(" ", F.get("t", i), w))
     grams = lines.select("doc_id", "paragraph", F.explode(F.array_distinct(F.concat("t", pairs))).alias("gram")).distinct()
