@@ -11,12 +11,14 @@ Only connections matter, so a list is not expanded into pairs: each member is
 compared with the list's hub, the member with the fewest rarer shingles.
 Members outside the list's largest component are then compared with the list's
 other members. Near copies stand together in many lists, so a pair counts only
-in the first of these. Every comparison counts shared shingles exactly.
+in the first of these. Unrelated documents meet in lists by chance, and such pairs
+grow with the square of the corpus, so short sketches of both sets part them
+before any text is fetched. Every remaining comparison counts shared shingles exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +41,9 @@ LIST_PARTS = 16
 LIGHT_LIMIT = 40
 #: A pair is skipped in a list when the two share one of so many lists before it.
 LISTS_BACK = 6
+#: Each set keeps one byte of its smallest hash in each of so many ranges. Sets that link agree in three quarters
+#: of them on average; that they agree in fewer than two is as unlikely as a collision of 64-bit hashes.
+MARKS, LEAST_MARKS = 32, 2
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,36 @@ class Rule:
     def links(self, shared: int, n: int, m: int) -> bool:
         return 100 * shared >= self.percent * (n + m - shared)
 
+    def may_differ(self, apart: int, n: int, m: int) -> bool:
+        """Whether linked sets of sizes n and m can have ``apart`` shingles that only one of them holds."""
+        return (100 + self.percent) * apart <= (100 - self.percent) * (n + m)
+
+
+def marks(shingles: np.ndarray) -> bytes:
+    """One byte of the smallest hash in each of ``MARKS`` equal ranges; 0 for a range without any."""
+    step = (1 << 64) // MARKS
+    at = np.searchsorted(shingles, np.arange(MARKS, dtype=U64) * U64(step))
+    held = at < np.append(at[1:], len(shingles))
+    return np.where(held, np.append(shingles, U64(0))[at], U64(0)).astype(np.uint8).tobytes()
+
+
+def parity(shingles: np.ndarray) -> bytes:
+    """Bits that tell whether an odd number of shingles fell on them, at least two bits per shingle.
+
+    Two sets differ in at least as many shingles as their bits do.
+    """
+    bits = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    fell = np.bincount((shingles & U64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((fell & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_apart(one: bytes, other: bytes) -> int:
+    """The bits in which two parities differ; the longer one is folded to the shorter one's length."""
+    x, y = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
+    n = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(v.reshape(-1, n), axis=0) for v in (x, y))
+    return int(np.unpackbits(x ^ y).sum())
+
 
 def _prefix(n: int, rule: Rule, together: int) -> int:
     return n - rule.least_overlap(n) + together
@@ -106,7 +141,7 @@ def _set_table(docs: DataFrame, common: np.ndarray, counts: np.ndarray, limit: i
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, first, second, keys, places, hot = [], [], [], [], [], []
+            sizes, first, second, keys, places, hot, brief, odd = [], [], [], [], [], [], [], []
             for s in shingle_sets(batch.column(1)):
                 sizes.append(len(s))
                 first.append(s.sum(dtype=U64))
@@ -115,16 +150,18 @@ def _set_table(docs: DataFrame, common: np.ndarray, counts: np.ndarray, limit: i
                 keys.append(k)
                 places.append(p)
                 hot.append(h)
+                brief.append(marks(s))
+                odd.append(parity(s))
             ends = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
             flat = [np.concatenate(x) if x else np.zeros(0, t) for x, t in ((keys, U64), (places, np.int32), (hot, bool))]
             lists = [pa.ListArray.from_arrays(ends, pa.array(x.view(np.int64) if x.dtype == U64 else x)) for x in flat]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(first, U64).view(np.int64)),
-                 pa.array(np.array(second, U64).view(np.int64)), *lists],
-                ["doc_id", "n_shingles", "sum_id", "xor_id", "keys", "places", "hot"])
+                 pa.array(np.array(second, U64).view(np.int64)), *lists, pa.array(brief, pa.binary()), pa.array(odd, pa.binary())],
+                ["doc_id", "n_shingles", "sum_id", "xor_id", "keys", "places", "hot", "marks", "parity"])
 
     return docs.mapInArrow(build, "doc_id long, n_shingles long, sum_id long, xor_id long, keys array<long>, "
-                                  "places array<int>, hot array<boolean>")
+                                  "places array<int>, hot array<boolean>, marks binary, parity binary")
 
 
 def _common_shingles(docs: DataFrame, rule: Rule) -> tuple[np.ndarray, np.ndarray, int]:
@@ -196,19 +233,36 @@ def _may_link(rule: Rule, n: str, place: str, m: str, other: str) -> str:
     return f"{100 + rule.percent} * least({n} - {place}, {m} - {other}) >= {rule.percent} * ({n} + {m})"
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets reach the share."""
+def _passing(pairs: DataFrame, rows: DataFrame, columns: list[str], keep: Callable[..., Iterable[bool]]) -> DataFrame:
+    """The pairs (a, b) that pass ``keep``, which gets the columns of all a, then those of all b."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [rule.links(len(np.intersect1d(s, t, assume_unique=True)), len(s), len(t))
-                    for s, t in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3)), strict=True)]
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select([0, 1]).filter(pa.array(keep(*batch.columns[2:]), pa.bool_()))
+
+    both = pairs
+    for side in ("a", "b"):
+        both = both.join(rows.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    values = [f"{c}_{side}" for side in ("a", "b") for c in columns]
+    return both.select("a", "b", *values).mapInArrow(build, "a long, b long").distinct()
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets reach the share; texts are only fetched for pairs whose sketches are alike."""
+    def alike(a: pa.Array, b: pa.Array) -> np.ndarray:
+        x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint8).reshape(-1, MARKS) for v in (a, b))
+        return (x == y).sum(axis=1) >= LEAST_MARKS
+
+    def near(n: pa.Array, a: pa.Array, m: pa.Array, b: pa.Array) -> list[bool]:
+        return [rule.may_differ(least_apart(x, y), i, j) for i, x, j, y in zip(*(v.to_pylist() for v in (n, a, m, b)), strict=True)]
+
+    def same(a: pa.Array, b: pa.Array) -> list[bool]:
+        return [rule.links(len(np.intersect1d(s, t, assume_unique=True)), len(s), len(t))
+                for s, t in zip(shingle_sets(a), shingle_sets(b), strict=True)]
 
-    ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
-    texts = docs.join(ids, "doc_id", "left_semi")
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(build, "a long, b long").distinct()
+    likely = staged(_passing(pairs, sets, ["marks"], alike), "alike-pairs")
+    likely = staged(_passing(likely, sets, ["n_shingles", "parity"], near), "near-pairs")
+    ids = staged(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
+    return _passing(likely, docs.join(ids, "doc_id", "left_semi"), ["text"], same)
 
 
 def _open_pairs(lists: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
@@ -258,12 +312,12 @@ def similar_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id", text
     stars = lists.where("node <> hub").unionByName(tops.where("node <> hub"))
     pairs = staged(stars.where(_may_link(rule, "size", "place", "hub_size", "hub_place")).select(
         F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct(), "hub-pairs")
-    links = staged(_linked(pairs, docs, rule), "links")
+    links = staged(_linked(pairs, sets, docs, rule), "links")
     groups = connected_components(links)
 
     more = staged(_open_pairs(lists, groups, rule).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
     if not more.isEmpty():
-        groups = connected_components(links.union(_linked(more, docs, rule)))
+        groups = connected_components(links.union(_linked(more, sets, docs, rule)))
 
     found = sets.select("doc_id", *same).join(nodes, same, "left").join(groups, "node", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("root", "node", "doc_id").alias("component_id"))

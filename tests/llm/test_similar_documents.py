@@ -6,7 +6,11 @@ import os
 import random
 import re
 
-from chartdex.llm.similar_documents import Rule, light_boundary, similar_groups
+import numpy as np
+
+from chartdex.llm import similar_documents
+from chartdex.llm.corpus import staged
+from chartdex.llm.similar_documents import LEAST_MARKS, MARKS, Rule, least_apart, light_boundary, marks, parity, similar_groups
 
 
 def runs(text):
@@ -65,3 +69,38 @@ def test_an_empty_table_gives_no_rows(documents):
 def test_the_boundary_follows_the_cost():
     sizes = dict.fromkeys(range(3, 41), 10)
     assert light_boundary(sizes, 0.0, Rule()) < light_boundary(sizes, 1000.0, Rule())
+
+
+def test_sketches_keep_linked_sets_and_part_unrelated_ones():
+    rng = np.random.default_rng(3)
+    rule = Rule()
+    for n in (3, 7, 40, 300, 5000):
+        one = np.unique(rng.integers(0, 2**64, n, np.uint64))
+        fresh = np.unique(rng.integers(0, 2**64, n, np.uint64))
+        near = np.unique(np.concatenate((one[n // 8:], fresh[:n // 100])))
+        assert len(marks(one)) == MARKS
+        assert sum(x == y for x, y in zip(marks(one), marks(near), strict=True)) >= LEAST_MARKS
+        assert least_apart(parity(one), parity(near)) <= len(np.setxor1d(one, near))
+        assert rule.may_differ(len(np.setxor1d(one, near)), len(one), len(near))
+        assert not rule.may_differ(least_apart(parity(one), parity(fresh)), len(one), len(fresh))
+
+
+def test_chance_meetings_fetch_no_texts(documents, monkeypatch):
+    rng = random.Random(8)
+    phrase = "five words that all share"
+    texts = [" ".join(f"u{rng.randrange(10**9)}" for _ in range(60)) + f" {phrase} " +
+             " ".join(f"u{rng.randrange(10**9)}" for _ in range(60)) for _ in range(60)]  # made-up words
+    kept = {}
+
+    def noted(df, label):
+        kept.setdefault(label, 0)
+        out = staged(df, label)
+        kept[label] += out.count()
+        return out
+
+    monkeypatch.setattr(similar_documents, "staged", noted)
+    monkeypatch.setattr(similar_documents, "COMMON_SHINGLES", 0)
+    found = result(similar_groups(documents(texts)))
+    assert all(k == component for k, (_, component) in found.items())
+    assert kept["hub-pairs"] + kept["open-pairs"] > 0
+    assert kept["near-pairs"] == 0
