@@ -31,9 +31,7 @@ from chartdex.llm.corpus import staged
 from chartdex.llm.text_arrays import U64, mix, shingle_sets
 from chartdex.session import ship_package
 
-#: Documents whose shingles are counted to order common ones last, and how many common ones are kept.
-#: Both only steer the cost: any order gives the same links.
-SAMPLE_DOCUMENTS = 20_000
+#: So many of the most frequent shingles are ordered last. This only steers the cost: any order gives the same links.
 COMMON_SHINGLES = 200_000
 #: Lists of common shingles are dealt over this many parts, each with a hub of its own.
 LIST_PARTS = 16
@@ -165,28 +163,28 @@ def _set_table(docs: DataFrame, common: np.ndarray, counts: np.ndarray, limit: i
 
 
 def _common_shingles(docs: DataFrame, rule: Rule) -> tuple[np.ndarray, np.ndarray, int]:
-    """The most frequent shingles of a bounded sample with their counts, and the light boundary."""
-    total = docs.count()
-    share = min(1.0, SAMPLE_DOCUMENTS / max(total, 1))
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    """The most frequent shingles of all documents with their counts, and the light boundary.
 
+    A shingle that a batch of documents holds once is not counted there: most are held once in the whole corpus.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column(1)))
             values, n = np.unique(np.concatenate([*sets, np.zeros(0, U64)]), return_counts=True)
+            values, n = values[n > 1], n[n > 1]
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n), pa.nulls(len(n), pa.int32())],
                                              ["shingle", "n", "size"])
             sizes, n = np.unique([min(len(s), LIGHT_LIMIT + 1) for s in sets], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.nulls(len(n), pa.int64()), pa.array(n.astype(np.int64)),
                                               pa.array(sizes.astype(np.int32))], ["shingle", "n", "size"])
 
-    counts = staged(some.mapInArrow(counted, "shingle long, n long, size int").groupBy("shingle", "size").agg(
+    counts = staged(docs.mapInArrow(counted, "shingle long, n long, size int").groupBy("shingle", "size").agg(
         F.sum("n").alias("n")).where("n > 2 or size is not null"), "shingle-counts")
     sizes = {r["size"]: r["n"] for r in counts.where("size > 2").collect()}  # at most LIGHT_LIMIT + 1 rows
     top = counts.where("size is null").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas()
     values, n = top["shingle"].to_numpy(np.int64).view(U64), top["n"].to_numpy(np.int64)
     order = np.argsort(values)
-    length = float(n.mean()) / share if len(n) else 0.0
+    length = float(n.mean()) if len(n) else 0.0
     return values[order], n[order], light_boundary(sizes, length, rule)
 
 

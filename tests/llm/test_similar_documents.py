@@ -104,3 +104,9 @@ def test_chance_meetings_fetch_no_texts(documents, monkeypatch):
     assert all(k == component for k, (_, component) in found.items())
     assert kept["hub-pairs"] + kept["open-pairs"] > 0
     assert kept["near-pairs"] == 0
+
+
+def test_common_shingles_are_counted_in_all_documents(documents):
+    texts = ["the same five words here"] * 30_000 + ["another run of five words"] * 3
+    common, counts, _ = similar_documents._common_shingles(documents(texts).repartition(1), Rule())
+    assert sorted(counts) == [3, 30_000]
