@@ -37,11 +37,13 @@ def keyword_counts(titles: DataFrame, group_cols: list[str] = (), params: Keywor
     """
     aud = F.col(audience).cast("double")
     aud = F.when(aud.isNull() | F.isnan(aud) | (F.abs(aud) == F.lit(float("inf"))), F.lit(0.0)).otherwise(aud)
-    words = titles.select(
-        *group_cols, aud.alias("_aud"),
-        F.explode(keyword_set(normalize_title(F.col("name")), params.min_n, params.max_n)).alias("keyword"))
-    stats = words.groupBy(*group_cols, "keyword").agg(
-        F.count(F.lit(1)).alias("count"), F.sum("_aud").alias("_sum"))
+    # A title mostly stays the same from day to day, so it is taken apart once, with its counts per group beside it.
+    per_title = titles.where(F.col("name").isNotNull()).groupBy("name", *group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(aud).alias("_aud"))
+    held = per_title.groupBy("name").agg(F.collect_list(F.struct(*group_cols, "_n", "_aud")).alias("_groups"))
+    words = held.select("_groups", F.explode(keyword_set(normalize_title(F.col("name")), params.min_n, params.max_n)).alias("keyword"))
+    stats = words.select("keyword", F.inline("_groups")).groupBy(*group_cols, "keyword").agg(
+        F.sum("_n").alias("count"), F.sum("_aud").alias("_sum"))
     return stats.where(F.col("count") >= params.min_count).select(
         *group_cols, "keyword", "count",
         round_half_up(F.col("_sum") / F.col("count")).alias("avg_players"))

@@ -127,7 +127,7 @@ def suppress_dominated_unigrams(spark: SparkSession, root: str, params: KeywordP
 
 def keyword_trends(spark: SparkSession, root: str, params: KeywordParams = KeywordParams()) -> DataFrame:
     """Keyword counts and mean players for every snapshot day."""
-    days = snapshots.dedupe_snapshots(read_table(spark, root, "game_days"))
+    days = snapshots.dedupe_snapshots(read_table(spark, root, "game_days"), ["name", "players"])
     return keywords.keyword_counts(days, ["snapshot_date"], params)
 
 
