@@ -28,7 +28,7 @@ def selection_backtest(spark: SparkSession, root: str) -> DataFrame:
 def return_attribution(spark: SparkSession, root: str) -> DataFrame:
     """How much each member added to the index return while its rebalance was in force."""
     run = IndexRun(spark, root)
-    names = reports.constituent_table(run.membership, run.ranked, run.revenue).select("rebalance_date", "entity_id", "name")
+    names = reports.constituent_table(run.membership, run.ranked, run.member_snapshots).select("rebalance_date", "entity_id", "name")
     return analysis.attribution(run.membership, run.member_returns(), names)
 
 
@@ -44,4 +44,4 @@ def published_level_history(spark: SparkSession, root: str, day: str | None = "2
 def dashboard_columns(spark: SparkSession, root: str) -> DataFrame:
     """The constituents' numbers as the dashboard words them."""
     run = IndexRun(spark, root)
-    return analysis.dashboard_columns(reports.constituent_table(run.membership, run.ranked, run.revenue))
+    return analysis.dashboard_columns(reports.constituent_table(run.membership, run.ranked, run.member_snapshots))

@@ -39,7 +39,7 @@ MEMBER_SCHEMA = ("rebalance_date DATE, rank INT, entity_id BIGINT, snapshot_date
 
 def _publish(run: IndexRun, history: DataFrame, dates: list[dt.date], out: str) -> DataFrame:
     """Publish the run's members, each date's report, and the level chained from the whole ``history``; returns the level."""
-    constituents = reports.constituent_table(run.membership, run.ranked, run.revenue)
+    constituents = reports.constituent_table(run.membership, run.ranked, run.member_snapshots)
     as_of = run.ranked.select("rebalance_date", "entity_id", "snapshot_date")
     listed = constituents.join(as_of, ["rebalance_date", "entity_id"]).withColumn("players", F.col("avg_ccu").cast("bigint"))
     writers.replace_in_formats(listed, os.path.join(out, "constituents"), writers.SUPPORTED_FORMATS, "rebalance_date", dates)
