@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chartdex.operators import keywords, reports, revenue, snapshots
 from chartdex.params import KeywordParams
 from chartdex.plans.index import IndexRun
-from chartdex.session import scratch_folder
+from chartdex.session import checkpointed, scratch_folder
 from chartdex.sinks import writers
 from chartdex.sources.tables import read_table
 
@@ -81,17 +81,18 @@ def publish_exports(spark: SparkSession, root: str, out: str | None = None, form
     names = writers.normalize_formats(formats)
     out = out or scratch_folder(spark, "publish")
     run = IndexRun(spark, root)
-    constituents = reports.constituent_table(run.membership, run.ranked, run.revenue)
-    dates = constituents.select("rebalance_date").distinct()
+    constituents = reports.constituent_table(run.membership, run.ranked, run.member_snapshots)
+    dates = checkpointed(run.membership.select("rebalance_date").distinct())
     history = level_history_by_date(run.levels(), dates)
 
-    # Keyword lists of each date's newest snapshot day: the per-day keyword
-    # counts are computed once over all days, then mapped to publish dates.
-    days = snapshots.dedupe_snapshots(read_table(spark, root, "game_days"))
+    # Keyword lists of each date's newest snapshot day: the keywords of these
+    # days are counted once, then mapped to publish dates.
+    panel = read_table(spark, root, "game_days")
+    day_of = checkpointed(dates.join(panel.select("snapshot_date").distinct(), F.col("snapshot_date") <= F.col("rebalance_date"))
+                          .groupBy("rebalance_date").agg(F.max("snapshot_date").alias("snapshot_date")))
+    days = snapshots.dedupe_snapshots(panel.join(F.broadcast(day_of), "snapshot_date", "left_semi"), ["name", "players"])
     counts = keywords.keyword_counts(days, ["snapshot_date"], params)
     per_day = keywords.rank_keywords(keywords.suppress_dominated_unigrams(counts, params, ["snapshot_date"]), ["snapshot_date"])
-    day_of = (dates.join(days.select("snapshot_date").distinct(), F.col("snapshot_date") <= F.col("rebalance_date"))
-              .groupBy("rebalance_date").agg(F.max("snapshot_date").alias("snapshot_date")))
     keyword_lists = per_day.join(F.broadcast(day_of), "snapshot_date")
 
     manifests = []
