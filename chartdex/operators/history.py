@@ -62,10 +62,10 @@ def known_universe(panel: DataFrame, requests: DataFrame, asof: DataFrame, featu
     same = asof.join(dates, "rebalance_date").join(changed.select("request", "entity_id"), ["request", "entity_id"], "left_anti")
     same = same.select("request", "entity_id", "snapshot_date").join(features, ["entity_id", "snapshot_date"])
 
-    known = panel.join(changed, "entity_id").where((F.col("landed_at") <= F.col("requested_at")) & (F.col("snapshot_date") <= F.col("rebalance_date")))
+    known = revenue.landed_estimates(panel).join(changed, "entity_id").where((F.col("landed_at") <= F.col("requested_at")) & (F.col("snapshot_date") <= F.col("rebalance_date")))
     # A request's view of a game has a history of its own, so the pair stands in for the game.
-    views = known.withColumn("entity_id", F.struct("request", "entity_id")).select(*snapshots.PANEL_COLUMNS)
-    anew = rolling.rolling_features(revenue.with_estimated_revenue(snapshots.dedupe_snapshots(views)))
+    views = known.withColumn("entity_id", F.struct("request", "entity_id"))
+    anew = rolling.rolling_features(snapshots.dedupe_snapshots(snapshots.cluster_by_entity(views), revenue.ESTIMATES))
     last = anew.groupBy("entity_id").agg(F.max_by(F.struct(*[c for c in anew.columns if c != "entity_id"]), "snapshot_date").alias("_l"))
     last = last.select("entity_id.request", "entity_id.entity_id", "_l.*")
     rows = same.unionByName(last).where(F.col("coverage_7d") >= F.lit(params.min_coverage_7d))
