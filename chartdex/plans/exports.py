@@ -52,8 +52,9 @@ def export_multi_format(spark: SparkSession, root: str, formats=DEFAULT_FORMATS,
     """
     names = writers.normalize_formats(formats)
     out = out or scratch_folder(spark, "export")
-    panel = revenue.estimated_daily_revenue(IndexRun(spark, root).snapshots)
-    panel = panel.select(*[c for c in panel.columns if c not in ("game_passes", "dev_products")])
+    # Landed rows are priced first, so that titles and offers take no part in the shuffle.
+    landed = revenue.with_estimated_revenue(read_table(spark, root, "game_days")).select("landed_at", *revenue.EDR_COLUMNS)
+    panel = snapshots.dedupe_snapshots(landed, revenue.EDR_COLUMNS)
     written = writers.write_multi_format(panel, out, names, partition_by=["snapshot_date"])
     return _manifest(spark, "estimated_daily_revenue", written, panel.schema)
 

@@ -76,12 +76,17 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: s
 def write_multi_format(df: DataFrame, base_path: str, formats, partition_by=None) -> dict[str, str]:
     """Write one result once per requested format under ``base_path``/<format>.
 
-    The result is persisted first so the formats share one computation.
+    The result is brought together by folder and persisted first, so the formats share one computation and one shuffle.
     """
     names = normalize_formats(formats)
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     cached = df.persist()
     try:
-        return {f: write_table(cached, os.path.join(base_path, f), f, partition_by) for f in names}
+        paths = {f: os.path.join(base_path, f) for f in names}
+        for f, path in paths.items():
+            _writer(cached, f, "overwrite", partition_by).format(f).save(path)
+        return paths
     finally:
         cached.unpersist()
 
