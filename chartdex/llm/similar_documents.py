@@ -42,6 +42,8 @@ LISTS_BACK = 6
 #: Each set keeps one byte of its smallest hash in each of so many ranges. Sets that link agree in three quarters
 #: of them on average; that they agree in fewer than two is as unlikely as a collision of 64-bit hashes.
 MARKS, LEAST_MARKS = 32, 2
+#: Parity bits, in words of 64, that the members of a list carry, so that the list only yields pairs that may link.
+FOLDED_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,11 @@ class Rule:
         """Whether linked sets of sizes n and m can have ``apart`` shingles that only one of them holds."""
         return (100 + self.percent) * apart <= (100 - self.percent) * (n + m)
 
+    def folds_may_link(self, one: str, other: str, n: str, m: str) -> str:
+        """The same test in SQL, for the folded bits of two sets."""
+        apart = " + ".join(f"bit_count({one}[{k}] ^ {other}[{k}])" for k in range(FOLDED_WORDS))
+        return f"{100 + self.percent} * ({apart}) <= {100 - self.percent} * ({n} + {m})"
+
 
 def marks(shingles: np.ndarray) -> bytes:
     """One byte of the smallest hash in each of ``MARKS`` equal ranges; 0 for a range without any."""
@@ -80,6 +87,13 @@ def parity(shingles: np.ndarray) -> bytes:
     return np.packbits((fell & 1).astype(np.uint8), bitorder="little").tobytes()
 
 
+def folded(shingles: np.ndarray) -> np.ndarray:
+    """The same bits for a set of any size, in ``FOLDED_WORDS`` words."""
+    bits = 64 * FOLDED_WORDS
+    fell = np.bincount((shingles & U64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((fell & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def least_apart(one: bytes, other: bytes) -> int:
     """The bits in which two parities differ; the longer one is folded to the shorter one's length."""
     x, y = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
@@ -139,7 +153,7 @@ def _set_table(docs: DataFrame, common: np.ndarray, counts: np.ndarray, limit: i
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, first, second, keys, places, hot, brief, odd = [], [], [], [], [], [], [], []
+            sizes, first, second, keys, places, hot, brief, odd, folds = [], [], [], [], [], [], [], [], []
             for s in shingle_sets(batch.column(1)):
                 sizes.append(len(s))
                 first.append(s.sum(dtype=U64))
@@ -150,16 +164,18 @@ def _set_table(docs: DataFrame, common: np.ndarray, counts: np.ndarray, limit: i
                 hot.append(h)
                 brief.append(marks(s))
                 odd.append(parity(s))
+                folds.append(folded(s))
             ends = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
             flat = [np.concatenate(x) if x else np.zeros(0, t) for x, t in ((keys, U64), (places, np.int32), (hot, bool))]
             lists = [pa.ListArray.from_arrays(ends, pa.array(x.view(np.int64) if x.dtype == U64 else x)) for x in flat]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(first, U64).view(np.int64)),
-                 pa.array(np.array(second, U64).view(np.int64)), *lists, pa.array(brief, pa.binary()), pa.array(odd, pa.binary())],
-                ["doc_id", "n_shingles", "sum_id", "xor_id", "keys", "places", "hot", "marks", "parity"])
+                 pa.array(np.array(second, U64).view(np.int64)), *lists, pa.array(brief, pa.binary()), pa.array(odd, pa.binary()),
+                 pa.array(folds, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "sum_id", "xor_id", "keys", "places", "hot", "marks", "parity", "folded"])
 
     return docs.mapInArrow(build, "doc_id long, n_shingles long, sum_id long, xor_id long, keys array<long>, "
-                                  "places array<int>, hot array<boolean>, marks binary, parity binary")
+                                  "places array<int>, hot array<boolean>, marks binary, parity binary, folded array<long>")
 
 
 def _common_shingles(docs: DataFrame, rule: Rule) -> tuple[np.ndarray, np.ndarray, int]:
@@ -263,22 +279,28 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, rule: Rule) -> D
     return _passing(likely, docs.join(ids, "doc_id", "left_semi"), ["text"], same)
 
 
-def _open_pairs(lists: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
+def _open_pairs(lists: DataFrame, groups: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
     """Pairs of different components that meet in a list and may link.
 
+    The hub of an undivided list has been compared with all its members, so it stays out,
+    and most lists that unrelated documents share by chance hold nobody else but one.
+
     A set's lists have an order, by place and key. The first list that two sets
     share brings them together; a later one is skipped when both have the same
     list shortly before it, so nothing is lost.
     """
-    placed = lists.select("key", "node", "size", "place").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rest = lists.where("part > 0 or node <> hub")
+    placed = rest.select("key", "node", "size", "place").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     own = Window.partitionBy("node").orderBy("place", "key").rowsBetween(-LISTS_BACK, -1)
-    open_lists = staged(placed.join(mixed.select("key"), "key").withColumn("before", F.collect_list("key").over(own)), "open-lists")
+    ordered = placed.join(mixed.select("key"), "key").withColumn("before", F.collect_list("key").over(own))
+    open_lists = staged(ordered.join(sets.select(F.col("doc_id").alias("node"), "folded"), "node"), "open-lists")
     largest = open_lists.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
         F.max(F.struct("n", "root"))["root"].alias("main"))
     outside = open_lists.join(largest, "key").where("root <> main").select("key", *[F.col(c).alias(n) for c, n in (
-        ("node", "a"), ("size", "n"), ("place", "p"), ("root", "r"), ("before", "met"))])
-    first = (F.col("r") != F.col("root")) & F.expr(_may_link(rule, "n", "p", "size", "place")) & ~F.arrays_overlap("met", "before")
+        ("node", "a"), ("size", "n"), ("place", "p"), ("root", "r"), ("before", "met"), ("folded", "bits"))])
+    near = F.expr(_may_link(rule, "n", "p", "size", "place")) & F.expr(rule.folds_may_link("bits", "folded", "n", "size"))
+    first = (F.col("r") != F.col("root")) & near & ~F.arrays_overlap("met", "before")
     return outside.join(open_lists, "key").where(first).select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
 
 
@@ -313,7 +335,7 @@ def similar_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id", text
     links = staged(_linked(pairs, sets, docs, rule), "links")
     groups = connected_components(links)
 
-    more = staged(_open_pairs(lists, groups, rule).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
+    more = staged(_open_pairs(lists, groups, sets, rule).join(pairs, ["a", "b"], "left_anti"), "open-pairs")
     if not more.isEmpty():
         groups = connected_components(links.union(_linked(more, sets, docs, rule)))
 

@@ -10,7 +10,18 @@ import numpy as np
 
 from chartdex.llm import similar_documents
 from chartdex.llm.corpus import staged
-from chartdex.llm.similar_documents import LEAST_MARKS, MARKS, Rule, least_apart, light_boundary, marks, parity, similar_groups
+from chartdex.llm.similar_documents import (
+    FOLDED_WORDS,
+    LEAST_MARKS,
+    MARKS,
+    Rule,
+    folded,
+    least_apart,
+    light_boundary,
+    marks,
+    parity,
+    similar_groups,
+)
 
 
 def runs(text):
@@ -110,3 +121,35 @@ def test_common_shingles_are_counted_in_all_documents(documents):
     texts = ["the same five words here"] * 30_000 + ["another run of five words"] * 3
     common, counts, _ = similar_documents._common_shingles(documents(texts).repartition(1), Rule())
     assert sorted(counts) == [3, 30_000]
+
+
+def test_folded_bits_differ_in_no_more_places_than_the_sets():
+    rng = np.random.default_rng(4)
+    for n in (1, 3, 40, 300, 5000):
+        one = np.unique(rng.integers(0, 2**64, n, np.uint64))
+        near = np.unique(np.concatenate((one[n // 8:], rng.integers(0, 2**64, n // 100, np.uint64))))
+        apart = sum(int(x).bit_count() for x in folded(one).view(np.uint64) ^ folded(near).view(np.uint64))
+        assert len(folded(one)) == FOLDED_WORDS
+        assert apart <= len(np.setxor1d(one, near))
+
+
+def test_versions_just_too_different_make_few_pairs(documents, monkeypatch):
+    rng = random.Random(9)
+    base = [f"v{k}" for k in range(150)]
+    texts = []
+    for _ in range(120):  # made-up versions of one text, each with four words replaced
+        version = list(base)
+        for k in rng.sample(range(150), 4):
+            version[k] = f"e{rng.randrange(10**9)}"
+        texts.append(" ".join(version))
+    made = []
+
+    def noted(df, label):
+        out = staged(df, label)
+        if label == "open-pairs":
+            made.append(out.count())
+        return out
+
+    monkeypatch.setattr(similar_documents, "staged", noted)
+    assert result(similar_groups(documents(texts))) == brute(dict(enumerate(texts)))
+    assert made[0] < 5 * len(texts)
