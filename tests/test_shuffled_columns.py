@@ -30,6 +30,16 @@ def test_scores_carry_only_what_a_ranking_returns(spark, small, monkeypatch):
     assert set(seen[-1]) == set(ranked.columns) - {"rank"} | {"_score12"}
 
 
+def test_a_ranking_writes_features_of_as_of_rows_only(spark, small, monkeypatch):
+    seen = []
+    real = IndexRun._cut
+    monkeypatch.setattr(IndexRun, "_cut", lambda self, df: seen.append(df.columns) or real(self, df))
+    run = IndexRun(spark, small)
+    games = run.ranked.select("rebalance_date", "entity_id")
+    assert games.count() == games.distinct().count() > 0
+    assert all("rebalance_date" in columns for columns in seen)
+
+
 def test_a_restatement_copies_no_titles(spark, small, monkeypatch):
     seen = []
     real = snapshots.dedupe_snapshots
