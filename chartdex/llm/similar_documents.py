@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ from chartdex.session import ship_package
 COMMON_SHINGLES = 200_000
 #: Lists of common shingles are dealt over this many parts, each with a hub of its own.
 LIST_PARTS = 16
+#: Lists are made in so many turns by key, as the entries of all at once would take the most disk of all steps.
+KEY_TURNS = 2
 #: Sets up to this size may be light.
 LIGHT_LIMIT = 40
 #: A pair is skipped in a list when the two share one of so many lists before it.
@@ -178,6 +181,14 @@ def _set_table(docs: DataFrame, common: np.ndarray, counts: np.ndarray, limit: i
                                   "places array<int>, hot array<boolean>, marks binary, parity binary, folded array<long>")
 
 
+def repeated(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values that occur more than once, with their counts; sorts ``values`` in place to save memory."""
+    values.sort()
+    again = np.concatenate(([False], values[1:] == values[:-1], [False]))
+    first, last = np.flatnonzero(~again[:-1] & again[1:]), np.flatnonzero(again[:-1] & ~again[1:])
+    return values[first], last - first + 1
+
+
 def _common_shingles(docs: DataFrame, rule: Rule) -> tuple[np.ndarray, np.ndarray, int]:
     """The most frequent shingles of all documents with their counts, and the light boundary.
 
@@ -186,11 +197,13 @@ def _common_shingles(docs: DataFrame, rule: Rule) -> tuple[np.ndarray, np.ndarra
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column(1)))
-            values, n = np.unique(np.concatenate([*sets, np.zeros(0, U64)]), return_counts=True)
-            values, n = values[n > 1], n[n > 1]
+            lengths = [min(len(s), LIGHT_LIMIT + 1) for s in sets]
+            held = np.concatenate([*sets, np.zeros(0, U64)])
+            del sets
+            values, n = repeated(held)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n), pa.nulls(len(n), pa.int32())],
                                              ["shingle", "n", "size"])
-            sizes, n = np.unique([min(len(s), LIGHT_LIMIT + 1) for s in sets], return_counts=True)
+            sizes, n = np.unique(lengths, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.nulls(len(n), pa.int64()), pa.array(n.astype(np.int64)),
                                               pa.array(sizes.astype(np.int32))], ["shingle", "n", "size"])
 
@@ -320,13 +333,17 @@ def similar_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id", text
     sets = staged(_set_table(docs, *_common_shingles(docs, rule), rule), "shingle-keys")
     same = ["sum_id", "xor_id", "n_shingles"]
     nodes = staged(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node")), "distinct-sets")
-    first = sets.where("n_shingles > 2").join(nodes.select("node").withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
+    # The keys are the bulk of the data, so it is the few later copies that are looked up: their ids can be broadcast.
+    large = sets.where("n_shingles > 2 and doc_id is not null")
+    copies = staged(large.select("doc_id").join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_anti"), "later-copies")
+    first = large.join(copies, "doc_id", "left_anti")
     posted = first.select("doc_id", "n_shingles", F.explode(F.arrays_zip("keys", "places", "hot")).alias("k"))
     entries = posted.select(
         F.col("k.keys").alias("key"), F.col("doc_id").alias("node"), F.col("n_shingles").cast("int").alias("size"),
         F.col("k.places").alias("place"),
         F.when(F.col("k.hot"), 1 + F.pmod(F.xxhash64("doc_id"), F.lit(LIST_PARTS))).otherwise(0).cast("int").alias("part"))
-    lists = staged(_hubs(entries), "shared-lists")
+    turns = [entries.where(F.pmod("key", F.lit(KEY_TURNS)) == k) for k in range(KEY_TURNS)]
+    lists = reduce(DataFrame.unionByName, [staged(_hubs(turn), "shared-lists") for turn in turns])
     heads = lists.where("part > 0 and node = hub").withColumn("part", F.lit(0))
     tops = _hubs(heads)
     stars = lists.where("node <> hub").unionByName(tops.where("node <> hub"))

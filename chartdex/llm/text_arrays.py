@@ -16,7 +16,7 @@ U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Texts are hashed together up to this many bytes, which bounds memory; one longer text is taken alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 #: Which bytes belong to words: all but spaces and line breaks.
 WORD_BYTES = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
 _POWERS: dict[int, np.ndarray] = {}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
+import tracemalloc
 
 import numpy as np
 
@@ -20,6 +22,7 @@ from chartdex.llm.similar_documents import (
     light_boundary,
     marks,
     parity,
+    repeated,
     similar_groups,
 )
 
@@ -153,3 +156,31 @@ def test_versions_just_too_different_make_few_pairs(documents, monkeypatch):
     monkeypatch.setattr(similar_documents, "staged", noted)
     assert result(similar_groups(documents(texts))) == brute(dict(enumerate(texts)))
     assert made[0] < 5 * len(texts)
+
+
+def test_repeated_values_are_counted_in_little_memory():
+    values = np.random.default_rng(6).integers(0, 10**6, 10**6, np.uint64)
+    distinct, counts = np.unique(values, return_counts=True)
+    tracemalloc.start()
+    found, n = repeated(values)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == distinct[counts > 1].tolist()
+    assert n.tolist() == counts[counts > 1].tolist()
+    assert most < 2 * values.nbytes
+    assert [x.tolist() for x in repeated(np.zeros(0, np.uint64))] == [[], []]
+
+
+def test_a_staged_table_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {name for k in range(files.size()) if (name := files.apply(k).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    assert staged(spark.range(1000).selectExpr("id % 7 as k").groupBy("k").count(), "counts").count() == 7
+    until = time.time() + 20
+    while (left := {x for x in shuffled() - before if x.endswith(".data")}) and time.time() < until:
+        time.sleep(0.2)
+    assert len(left) <= 1  # of the count above
