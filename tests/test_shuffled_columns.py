@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 
+from chartdex.functions.ranking import percent_rank_table
 from chartdex.operators import keywords, rebalance, snapshots
 from chartdex.plans.exports import publish_exports
 from chartdex.plans.history import rebalance_restatement
@@ -30,6 +32,12 @@ def test_scores_carry_only_what_a_ranking_returns(spark, small, monkeypatch):
     assert set(seen[-1]) == set(ranked.columns) - {"rank"} | {"_score12"}
 
 
+def test_percentiles_deal_their_values_once(spark):
+    rows = spark.range(40).selectExpr("id", "id % 2 as g", "id % 9 as v")
+    plan = percent_rank_table(rows, ["g"], "v", "id", "p")._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(g#\d+L?, v#", plan)) == 1
+
+
 def test_a_ranking_writes_features_of_as_of_rows_only(spark, small, monkeypatch):
     seen = []
     real = IndexRun._cut
