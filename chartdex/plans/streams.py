@@ -8,6 +8,7 @@ the same ``out`` resumes where the previous run stopped.
 
 from __future__ import annotations
 
+import math
 import os
 import time
 
@@ -52,14 +53,15 @@ def response_ingest_stream(spark: SparkSession, root: str, out: str | None = Non
     return responses.ingest_summary(spark, out)
 
 
-#: The check lands the run files in so many parts, takes one per batch and stops the stream so often before the end.
-LANDED_PARTS, STOPS = 8, 2
+#: The check takes the landed run files in so many batches and stops the stream so often before the end.
+BATCHES, STOPS = 8, 2
 
 
 def _ingest_with_stops(spark: SparkSession, landing: str, out: str) -> None:
-    """Ingest ``landing`` one file at a time, stopping the streams in the middle of their work before the last run."""
+    """Ingest ``landing`` in batches, stopping the streams in the middle of their work before the last run."""
+    per_batch = math.ceil(len(spark.read.parquet(landing).inputFiles()) / BATCHES)
     for _ in range(STOPS):
-        queries = snapshots.start_ingest(spark, landing, out, files_per_batch=1, available_now=False)
+        queries = snapshots.start_ingest(spark, landing, out, files_per_batch=per_batch, available_now=False)
         while not all(q.recentProgress for q in queries):
             for q in queries:
                 if q.exception():
@@ -67,7 +69,7 @@ def _ingest_with_stops(spark: SparkSession, landing: str, out: str) -> None:
             time.sleep(0.05)
         for q in queries:
             q.stop()
-    snapshots.run_ingest(spark, landing, out, files_per_batch=1)
+    snapshots.run_ingest(spark, landing, out, files_per_batch=per_batch)
 
 
 def compare_with_files(stored: DataFrame, files: DataFrame) -> DataFrame:
@@ -92,9 +94,10 @@ def stream_dedupe_check(spark: SparkSession, root: str, out: str | None = None)
     """Whether the snapshot stream stores every record once although it is stopped and restarted with files outstanding.
 
     The run files land again as several part files under ``out``, as a stream takes one whole file at a time.
+    A batch has a part file for every core, so that its documents are parsed side by side.
     """
     out = out or scratch_folder(spark, "stream-check")
-    files, landing = read_table(spark, root, "run_files"), os.path.join(out, "landing")
-    files.repartition(LANDED_PARTS).write.parquet(landing)
+    files, landing = run_files.spread_files(read_table(spark, root, "run_files")), os.path.join(out, "landing")
+    files.repartition(BATCHES * spark.sparkContext.defaultParallelism).write.parquet(landing)
     _ingest_with_stops(spark, landing, out)
     return compare_with_files(snapshots.read_snapshots(spark, out), files)
