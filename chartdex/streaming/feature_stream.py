@@ -1,11 +1,11 @@
 """Advance rolling revenue features per game as snapshot days stream in.
 
-Revenue is computed per row on the JVM side. Per game, Spark's state store
-keeps that game's de-duplicated history of (snapshot_date, landed_at, edr_raw,
-avg_ccu) - bounded by the number of collected days, not by the data size. A
-micro-batch merges its rows into the history (a later ``landed_at`` replaces
-the row of its day), recomputes the game's features from the earliest changed
-day onward and emits those rows. An out-of-order day therefore rewrites every
+Revenue is computed per row. Per game, Spark's state store keeps the rows
+landed so far as (snapshot_date, landed_at, edr_raw, avg_ccu) - bounded by the
+number of collected days and their corrections. A micro-batch adds its rows to
+the histories of its games; the batch features of these histories (a later
+``landed_at`` replaces the row of its day) are then written from each game's
+earliest changed day onward. An out-of-order day therefore rewrites every
 later feature of its game, and nothing is dropped for being late.
 
 Emitted rows are appended per batch under ``log/batch_id=N`` (a replayed batch
@@ -16,28 +16,19 @@ of the latest batch and is written partitioned by snapshot_date.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from chartdex.operators.revenue import with_estimated_revenue
-from chartdex.operators.rolling import FEATURE_COLUMNS
+from chartdex.operators.revenue import ESTIMATES, with_estimated_revenue
+from chartdex.operators.rolling import FEATURE_COLUMNS, rolling_features
+from chartdex.operators.snapshots import cluster_by_entity, dedupe_snapshots
 from chartdex.params import RollingParams
-from chartdex.session import ship_package
 from chartdex.sinks import writers
 from chartdex.sources.tables import SCHEMAS, read_if_exists
 
-STATE_SCHEMA = ("dates ARRAY<DATE>, landed ARRAY<TIMESTAMP>, edr ARRAY<DOUBLE>, ccu ARRAY<DOUBLE>")
-OUTPUT_SCHEMA = (
-    "entity_id BIGINT, snapshot_date DATE, edr_raw DOUBLE, avg_ccu DOUBLE, coverage_7d DOUBLE, "
-    "edr_7d_mean DOUBLE, ccu_7d_mean DOUBLE, edr_ema7 DOUBLE, edr_ema30 DOUBLE, edr_mom DOUBLE, "
-    "edr_14d_vol DOUBLE"
-)
-
 
 def _windows(x: np.ndarray, w: int) -> np.ndarray:
     """Row i holds x[i-w+1 .. i], NaN-padded before the first value."""
@@ -69,7 +60,7 @@ def _ema(x: np.ndarray, span: int) -> np.ndarray:
 
 def game_features(dates: np.ndarray, edr: np.ndarray, ccu: np.ndarray,
                   params: RollingParams = RollingParams()) -> pd.DataFrame:
-    """Rolling features of one game's history sorted by date (numpy, one game).
+    """Rolling features of one game's history sorted by date, for looking at a single game without Spark.
 
     Windows count rows (observations); a value missing in a window is not
     counted, as in the batch features.
@@ -98,64 +89,40 @@ def game_features(dates: np.ndarray, edr: np.ndarray, ccu: np.ndarray,
     })
 
 
-def _as_utc_ns(values) -> np.ndarray:
-    return pd.to_datetime(pd.Series(values), utc=True).to_numpy(dtype="datetime64[ns]").astype("int64")
-
-
-def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a game's new rows into its stored history and emit changed features."""
-    (entity_id,) = key
-    new = pd.concat(list(batches), ignore_index=True)
-    days = [pd.to_datetime(new["snapshot_date"]).to_numpy(dtype="datetime64[D]")]
-    landed = [_as_utc_ns(new["landed_at"])]
-    edr = [new["edr_raw"].to_numpy(dtype="float64")]
-    ccu = [new["avg_ccu"].to_numpy(dtype="float64")]
-    is_new = [np.ones(len(new), dtype=bool)]
-    if state.exists:
-        old_dates, old_landed, old_edr, old_ccu = state.get
-        days.insert(0, np.array(old_dates, dtype="datetime64[D]"))
-        landed.insert(0, _as_utc_ns(list(old_landed)))
-        edr.insert(0, np.array(old_edr, dtype="float64"))
-        ccu.insert(0, np.array(old_ccu, dtype="float64"))
-        is_new.insert(0, np.zeros(len(old_dates), dtype=bool))
-    days, landed, edr, ccu, is_new = (np.concatenate(a) for a in (days, landed, edr, ccu, is_new))
-    # Per day keep the row landed last (a new row wins a tie with a stored one).
-    order = np.lexsort((is_new, landed, days))
-    days, landed, edr, ccu, is_new = days[order], landed[order], edr[order], ccu[order], is_new[order]
-    last = np.append(days[1:] != days[:-1], True)
-    days, landed, edr, ccu, is_new = days[last], landed[last], edr[last], ccu[last], is_new[last]
-    stamps = pd.to_datetime(landed, utc=True)
-    state.update((list(days.astype(object)), list(stamps.to_pydatetime()),
-                  [float(x) for x in edr], [float(x) for x in ccu]))
-    if not is_new.any():
-        return
-    first_changed = np.argmax(is_new)
-    feats = game_features(days.astype(object), edr, ccu).iloc[first_changed:]
-    feats.insert(0, "entity_id", entity_id)
-    yield feats
-
-
-def feature_updates(snapshots: DataFrame) -> DataFrame:
-    """Stream of game_days rows -> stream of (re)computed feature rows."""
-    rows = with_estimated_revenue(snapshots).select("entity_id", "snapshot_date", "landed_at", "edr_raw", "avg_ccu")
-    return rows.groupBy("entity_id").applyInPandasWithState(
-        advance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def game_histories(snapshots: DataFrame) -> DataFrame:
+    """Stream of game_days rows -> every row so far of the games that the batch has rows of.
+
+    Each row keeps the time of its batch, which is the same when a batch is run again.
+    """
+    rows = with_estimated_revenue(snapshots).withColumn("batch_at", F.current_timestamp())
+    row = F.struct("snapshot_date", "landed_at", *ESTIMATES, "batch_at")
+    return rows.groupBy("entity_id").agg(F.collect_list(row).alias("history"))
+
+
+def changed_features(histories: DataFrame) -> DataFrame:
+    """Features of each game from the earliest day with rows of the newest batch onward."""
+    newest = F.array_max(F.transform("history", lambda r: r["batch_at"]))
+    known = histories.select("entity_id", "history", newest.alias("newest"))
+    fresh = F.transform(F.filter("history", lambda r: r["batch_at"] == F.col("newest")), lambda r: r["snapshot_date"])
+    rows = known.select("entity_id", F.array_min(fresh).alias("changed_from"), F.inline("history"))
+    days = dedupe_snapshots(cluster_by_entity(rows), [*ESTIMATES, "changed_from"])
+    features = rolling_features(days, keep=["changed_from"])
+    return features.where(F.col("snapshot_date") >= F.col("changed_from")).drop("changed_from")
 
 
 def _write_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite").partitionBy("snapshot_date")
+        (changed_features(batch).write.mode("overwrite").partitionBy("snapshot_date")
          .parquet(os.path.join(out, "log", f"batch_id={batch_id}")))
     return write
 
 
 def start_feature_stream(spark: SparkSession, landing: str, out: str, glob: str = "*.parquet",
                          files_per_batch: int | None = None, available_now: bool = True):
-    ship_package(spark)
     reader = spark.readStream.schema(SCHEMAS["game_days"]).option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = (feature_updates(reader.parquet(landing)).writeStream
+    writer = (game_histories(reader.parquet(landing)).writeStream.outputMode("update")
               .option("checkpointLocation", os.path.join(out, "_checkpoint"))
               .foreachBatch(_write_batch(out)))
     if available_now:
@@ -186,8 +153,12 @@ def publish_features(spark: SparkSession, out: str) -> DataFrame:
     marker, path = os.path.join(out, "published"), os.path.join(out, "features")
     last = read_if_exists(spark, marker, "batch_id BIGINT").agg(F.max("batch_id")).first()[0]
     fresh = log.where(F.col("batch_id") > F.lit(-1 if last is None else last))
-    touched = fresh.groupBy("snapshot_date").agg(F.max("batch_id").alias("batch_id")).collect()  # one row per date
-    features = _latest(log.where(F.col("snapshot_date").isin([r["snapshot_date"] for r in touched])))
+    touched = fresh.groupBy("snapshot_date").agg(
+        F.max("batch_id").alias("batch_id"), F.min("batch_id").alias("first_id")).collect()  # one row per date
+    rows = log.where(F.col("snapshot_date").isin([r["snapshot_date"] for r in touched]))
+    # A batch has one row per game and day, so a log of a single batch leaves nothing to choose from.
+    single = last is None and len({r[k] for r in touched for k in ("batch_id", "first_id")}) == 1
+    features = rows.select(*FEATURE_COLUMNS) if single else _latest(rows)
     if touched:
         writers.replace_partitions(features.hint("rebalance", F.col("snapshot_date")), path, ["snapshot_date"])
         newest = max(r["batch_id"] for r in touched)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -14,7 +15,7 @@ from chartdex.operators import rolling
 from chartdex.plans import streams
 from chartdex.plans.index import IndexRun
 from chartdex.sources import run_files
-from chartdex.sources.tables import read_table
+from chartdex.sources.tables import SCHEMAS, read_table
 from chartdex.streaming import feature_stream, snapshot_stream
 
 
@@ -51,6 +52,21 @@ def test_feature_stream_out_of_order_equals_batch(spark, small, out_dir):
         assert np.allclose(got[c].astype(float), expected[c].astype(float), rtol=1e-9, atol=1e-9), c
 
 
+def test_a_batch_rewrites_features_from_the_first_changed_day_without_python(spark):
+    def row(day, landed, edr, batch):
+        return (dt.date(2026, 1, day), dt.datetime(2026, 1, landed), 1.0, edr, dt.datetime(2026, 2, batch))
+
+    history = [row(1, 1, 10.0, 1), row(2, 2, 20.0, 1), row(4, 4, 40.0, 1), row(3, 5, 30.0, 2), row(4, 6, 50.0, 2)]
+    schema = ("entity_id long, history array<struct<snapshot_date: date, landed_at: timestamp, avg_ccu: double, edr_raw: double, "
+              "batch_at: timestamp>>")
+    found = feature_stream.changed_features(spark.createDataFrame([(7, history)], schema))
+    rows = found.orderBy("snapshot_date").collect()
+    assert [(r["snapshot_date"].day, r["edr_raw"], r["edr_7d_mean"]) for r in rows] == [(3, 30.0, 20.0), (4, 50.0, 27.5)]
+    plan = feature_stream.changed_features(feature_stream.game_histories(spark.createDataFrame([], SCHEMAS["game_days"])))
+    plan = plan._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+
+
 def test_a_publication_writes_only_the_dates_of_new_batches(spark, out_dir):
     def batch(number, day, *games):
         rows = [(g, day, *[float(number)] * 9) for g in games]
