@@ -95,8 +95,10 @@ def _priced_rows(spark: SparkSession, root: str, collected: Collection, first_ru
     # A game on several charts has equal rows on each.
     rows = collected.pruned.drop("sort_id").dropDuplicates(["snapshot_date", "entity_id"])
     history = read_table(spark, root, "game_days").where(F.col("snapshot_date") < F.lit(collected.days[0]) if first_run else F.lit(False))
-    rows = snapshots.dedupe_snapshots(history).drop("landed_at").unionByName(rows, allowMissingColumns=True)
-    return revenue.with_estimated_revenue(rows).drop("game_passes", "dev_products")
+    # Collected rows have no offer lists; typed empty ones let them be priced like the history.
+    offers = {c: F.lit(None).cast(history.schema[c].dataType) for c in ("game_passes", "dev_products")}
+    priced = revenue.with_estimated_revenue(rows.withColumns(offers)).drop(*offers)
+    return revenue.priced_snapshots(history).drop("landed_at").unionByName(priced, allowMissingColumns=True)
 
 
 def landed_days_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

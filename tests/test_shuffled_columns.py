@@ -6,11 +6,14 @@ import os
 import re
 
 from chartdex.functions.ranking import percent_rank_table
-from chartdex.operators import keywords, rebalance, snapshots
+from chartdex.operators import keywords, rebalance, revenue, rolling, snapshots
+from chartdex.plans import daily
+from chartdex.plans.analysis import selection_backtest
 from chartdex.plans.exports import publish_exports
 from chartdex.plans.history import rebalance_restatement
 from chartdex.plans.index import IndexRun, ranked_universe
 from chartdex.plans.keywords import keyword_trends
+from chartdex.sources.tables import read_table
 
 
 def columns_read(df):
@@ -68,3 +71,11 @@ def test_exports_count_keywords_of_published_days_only(spark, small, out_dir, mo
     publish_exports(spark, small, out_dir, ["parquet"])
     lists = spark.read.parquet(os.path.join(out_dir, "keywords", "parquet"))
     assert seen == {r[0] for r in lists.select("snapshot_date").distinct().collect()}
+
+
+def test_priced_snapshots_shuffle_no_offer_lists(spark, small):
+    priced = revenue.priced_snapshots(read_table(spark, small, "game_days"))
+    plan = priced._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    shuffled = next(k for k, line in enumerate(plan) if "Repartition" in line)
+    assert not any("game_passes" in line for line in plan[:shuffled])
+    assert "edr_raw" in priced.columns and "name" in priced.columns
