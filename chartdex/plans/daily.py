@@ -45,34 +45,42 @@ def _publish(run: IndexRun, history: DataFrame, dates: list[dt.date], out: str)
     writers.replace_in_formats(listed, os.path.join(out, "constituents"), writers.SUPPORTED_FORMATS, "rebalance_date", dates)
     report = reports.weekly_report(history, constituents).where(F.col("rebalance_date").isin(dates))
     writers.replace_partitions(report, os.path.join(out, "reports"), ["rebalance_date"], replaced=dates)
-    level = IndexRun(run.spark, run.root, priced=run.revenue, membership=history).levels()
+    level = run.over(history).levels()
     written = writers.write_multi_format(level, os.path.join(out, "index_level"), writers.SUPPORTED_FORMATS)
     return run.spark.read.schema(level.schema).parquet(written["parquet"])
 
 
+def _one_day(spark: SparkSession, day: str) -> DataFrame:
+    return spark.createDataFrame([(parse_publication_date(day),)], "rebalance_date DATE")
+
+
+def _rebalance(run: IndexRun, day: str, out: str) -> DataFrame:
+    history = update_membership_history(run, os.path.join(out, "membership"))
+    return _publish(run, history, [parse_publication_date(day)], out)
+
+
 def rebalance_on(spark: SparkSession, root: str, day: str, out: str) -> DataFrame:
     """Rebalance one date over the stored history under ``out`` and return the level chained from all of it.
 
     The date's earlier members are replaced; other dates stay as they are. A
     date on which no game is eligible has no members. A history without any members is an error.
     """
-    date = parse_publication_date(day)
-    calendar = spark.createDataFrame([(date,)], "rebalance_date DATE")
-    priced = checkpointed(IndexRun(spark, root).revenue.drop("game_passes", "dev_products"))
-    run = IndexRun(spark, root, priced=priced, calendar=calendar)
-    history = update_membership_history(run, os.path.join(out, "membership"))
-    return _publish(run, history, [date], out)
+    return _rebalance(IndexRun(spark, root, calendar=_one_day(spark, day)), day, out)
 
 
 def index_run_on_date(spark: SparkSession, root: str, day: str = "2026-01-14", out: str | None = None) -> DataFrame:
     """The index level after rebalancing one date.
 
     Without ``out`` the history starts with the members of the requested calendar.
+    These dates and ``day`` are ranked together, with one pass over the panel.
     """
-    if out is None:
-        out = scratch_folder(spark, "index-on-date")
-        update_membership_history(IndexRun(spark, root), os.path.join(out, "membership"))
-    return rebalance_on(spark, root, day, out)
+    if out is not None:
+        return rebalance_on(spark, root, day, out)
+    out, date = scratch_folder(spark, "index-on-date"), _one_day(spark, day)
+    requested = IndexRun(spark, root).calendar
+    run = IndexRun(spark, root, calendar=requested.union(date).distinct())
+    update_membership_history(run.on(requested), os.path.join(out, "membership"))
+    return _rebalance(run.on(date), day, out)
 
 
 def due_days(spark: SparkSession, root: str, out: str) -> list[dt.date]:

@@ -79,3 +79,11 @@ def test_priced_snapshots_shuffle_no_offer_lists(spark, small):
     shuffled = next(k for k, line in enumerate(plan) if "Repartition" in line)
     assert not any("game_passes" in line for line in plan[:shuffled])
     assert "edr_raw" in priced.columns and "name" in priced.columns
+
+
+def test_a_date_and_the_calendar_before_it_are_ranked_together(spark, small, monkeypatch):
+    seen = []
+    real = rolling.rolling_features
+    monkeypatch.setattr(rolling, "rolling_features", lambda *a, **k: seen.append(1) or real(*a, **k))
+    assert not daily.index_run_on_date(spark, small).isEmpty()
+    assert len(seen) == 1
