@@ -14,11 +14,12 @@ from chartdex.session import checkpointed
 def selection_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Plain against buffered selection: members, changes, turnover and level at each rebalance."""
     run = IndexRun(spark, root)
-    returns = checkpointed(run.returns.select("entity_id", "snapshot_date", "log_ret"))
     days = checkpointed(run.panel.select("snapshot_date").distinct())
+    rules = {"top": run.membership, "buffered": rebalance.select_buffered(run.ranked, run.rebalance_params)}
+    rules = {rule: checkpointed(members.select("rebalance_date", "entity_id", "weight")) for rule, members in rules.items()}
+    returns = checkpointed(run.returns_of(rules["top"].union(rules["buffered"])).select("entity_id", "snapshot_date", "log_ret"))
     found = None
-    for rule, members in (("top", run.membership), ("buffered", rebalance.select_buffered(run.ranked, run.rebalance_params))):
-        members = checkpointed(members.select("rebalance_date", "entity_id", "weight"))
+    for rule, members in rules.items():
         in_force = levels.member_returns(returns, levels.effective_rebalance(days, members), members)
         rows = analysis.backtest(members, in_force, run.index_params).select(F.lit(rule).alias("rule"), "*")
         found = rows if found is None else found.unionByName(rows)

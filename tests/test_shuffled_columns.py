@@ -87,3 +87,16 @@ def test_a_date_and_the_calendar_before_it_are_ranked_together(spark, small, mon
     monkeypatch.setattr(rolling, "rolling_features", lambda *a, **k: seen.append(1) or real(*a, **k))
     assert not daily.index_run_on_date(spark, small).isEmpty()
     assert len(seen) == 1
+
+
+def test_a_backtest_needs_returns_of_members_only(spark, small, monkeypatch):
+    seen = []
+    real = IndexRun.returns_of
+    monkeypatch.setattr(IndexRun, "returns_of", lambda self, members: seen.append(1) or real(self, members))
+    monkeypatch.delattr(IndexRun, "returns")
+    assert {r["rule"] for r in selection_backtest(spark, small).collect()} == {"top", "buffered"}
+    assert len(seen) == 1
+    run = IndexRun(spark, small)
+    game = run.panel.agg({"entity_id": "min"}).first()[0]
+    found = run.returns_of(spark.createDataFrame([(game,)], "entity_id long"))
+    assert {r["entity_id"] for r in found.collect()} == {game}
